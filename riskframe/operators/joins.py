@@ -1,0 +1,24 @@
+"""Join helpers: broadcast only after a bounded size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast (a few tens of MB of keys).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so its cost is bounded
+    even when the side turns out to be large; a large side is returned
+    unchanged and joins by shuffle (with AQE skew handling).
+    """
+    if max_rows <= 0:
+        return df, False
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
