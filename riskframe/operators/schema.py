@@ -34,7 +34,7 @@ def _matches(header: str, candidate: str, match_pass: int) -> bool:
         return header == candidate
     if match_pass == 2:
         return header.strip().lower() == candidate.strip().lower()
-    return header.replace(" ", "").lower() == candidate.replace(" ", "").lower()
+    return header.replace(" ", "") == candidate.replace(" ", "")
 
 
 def _merge_aliases(kind: str, extra: dict[str, str] | None) -> dict[str, tuple[str, ...]]:
@@ -56,7 +56,7 @@ def header_renames(columns: list[str], kind: str, extra_aliases: dict[str, str]
     """Renames that bring one upload's headers to the standard field names.
 
     Each standard field is matched in three passes (exact; trimmed and
-    case-insensitive; spaces removed); candidates are its own name, then its
+    case-insensitive; spaces removed, case kept); candidates are its own name, then its
     aliases, and the first hit wins. A field already present as a header is
     not looked for, and bookkeeping columns are never renamed.
     """

@@ -71,10 +71,10 @@ def test_scan_mixed_uploads(spark):
 
 def test_header_passes_and_aliases():
     r = {x.original: (x.standard, x.match_pass) for x in header_renames(
-        ["trans_id", " Card_No ", "order time", "amount", "txn_amount_extra", "acquirer", "acquirer_bank"], TRANSACTIONS)}
+        ["trans_id", " Card_No ", "order _time", "amount", "txn_amount_extra", "acquirer", "acquirer_bank"], TRANSACTIONS)}
     assert r["trans_id"] == ("txn_id", 1)
     assert r[" Card_No "] == ("card_no", 2)
-    assert r["order time"] == ("txn_time", 3)
+    assert r["order _time"] == ("txn_time", 3)
     assert r["amount"] == ("txn_amount", 1)
     assert "acquirer" not in r
 
