@@ -14,6 +14,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     UTC session time keeps zone-less timestamps identical to their text, AQE
     re-plans joins and partition counts at run time, and the web UI stays off.
+    The cleaning projection touches every text column of a wide upload, so its
+    generated code is large; the JIT is allowed to compile such methods.
     """
     return (
         SparkSession.builder.master(master)
@@ -24,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:-DontCompileHugeMethods")
+        .config("spark.executor.extraJavaOptions", "-XX:-DontCompileHugeMethods")
         .getOrCreate()
     )
 
