@@ -1 +1 @@
-"""Incremental processing of uploads as they land (Structured Streaming)."""
+"""Reserved for incremental processing; every job here is a batch job over whole uploads."""
