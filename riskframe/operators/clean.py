@@ -39,14 +39,19 @@ def first_per_key(df: DataFrame, keys: list[str], order_by: str = "row_id", copi
     lands whole in one task; the rows are then picked by a join on
     ``order_by``, which must be unique. With ``copies_column`` the number of
     input rows of the key is added.
+
+    The table of firsts has about one row per input row, so it is never a
+    broadcast candidate: the join is a shuffle join on the unique order
+    column, which cannot skew and spreads the wide projections that follow
+    over all shuffle partitions.
     """
     firsts = df.groupBy(*[_q(k) for k in keys]).agg(F.min(_q(order_by)).alias("__first"),
                                                     F.count(F.lit(1)).alias("__copies"))
     if copies_column:
-        picked = df.join(firsts.select("__first", F.col("__copies").alias(copies_column)),
-                         _q(order_by) == F.col("__first"), "inner").drop("__first")
+        side = firsts.select("__first", F.col("__copies").alias(copies_column)).hint("merge")
+        picked = df.join(side, _q(order_by) == F.col("__first"), "inner").drop("__first")
     else:
-        picked = df.join(firsts.select("__first"), _q(order_by) == F.col("__first"), "left_semi")
+        picked = df.join(firsts.select("__first").hint("merge"), _q(order_by) == F.col("__first"), "left_semi")
     return picked
 
 
