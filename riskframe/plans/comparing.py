@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import compare as ops
-from riskframe.plans.base import labelled_set
+from riskframe.plans.base import labelled_set, materialise
 from riskframe.session import work_dir
 
 BASE_BATCH, NEW_BATCH = "B2024-07", "B2024-08"
@@ -52,5 +52,10 @@ def run_compare_job(base: DataFrame, new: DataFrame, out_dir: str) -> DataFrame:
 
 
 def compare_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison job between batches B2024-07 and B2024-08; returns the drift alerts."""
-    return run_compare_job(*batches(spark, data_dir), work_dir(spark, "compare"))
+    """The comparison job between batches B2024-07 and B2024-08; returns the drift alerts.
+
+    The two batches are labelled once and written, and every output reads them.
+    """
+    lab = materialise(labelled_set(spark, data_dir).where(F.col("batch_id").isin(BASE_BATCH, NEW_BATCH)), "compare_input")
+    base, new = lab.where(F.col("batch_id") == BASE_BATCH), lab.where(F.col("batch_id") == NEW_BATCH)
+    return run_compare_job(base, new, work_dir(spark, "compare"))
