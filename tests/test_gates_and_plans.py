@@ -42,3 +42,24 @@ def test_gap_windows_are_bucketed(spark, small_dir):
     plan = _plan(entity_profile(labelled_set(spark, small_dir)))
     assert "SinglePartition" not in plan
     assert "__b" in plan
+
+
+def test_gate_summary_counts_and_status(spark):
+    from riskframe.operators.gates import gate_summary
+    schema = "gate string, status string, severity string, observed string, threshold string, blocked boolean"
+    rows = [("required_fields", "WARN", "major", "1", None, True), ("high_nulls", "PASS", "none", "0", "30.0", True),
+            ("labelled_non_empty", "BLOCK", "critical", "0", None, True), ("rate_volatility", "SKIP", "none", None, "50.0", True),
+            ("rate_range", "WARN", "minor", "0.2", "[0.0005, 0.15]", True)]
+    r = gate_summary(spark.createDataFrame(rows, schema)).collect()[0]
+    assert (r.batch_status, r.passed, r.warned, r.blocked, r.skipped) == ("blocked", 1, 2, 1, 1)
+    assert (r.warned_gates, r.blocked_gates) == ("required_fields,rate_range", "labelled_non_empty")
+    calm = gate_summary(spark.createDataFrame(rows[1:2] + rows[3:4], schema)).collect()[0]
+    assert (calm.batch_status, calm.warned_gates, calm.blocked_gates) == ("passed", None, None)
+
+
+def test_masked_profile_hides_only_card_numbers(spark):
+    from riskframe.plans.profiling import mask_entity_values
+    df = spark.createDataFrame([("card_no", "6222020000001234"), ("merchant_id", "M000000001"), ("card_no", None)],
+                               "entity_type string, entity_value string")
+    got = [tuple(r) for r in mask_entity_values(df).collect()]
+    assert got == [("card_no", "622202******1234"), ("merchant_id", "M000000001"), ("card_no", None)]
