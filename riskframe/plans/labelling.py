@@ -12,8 +12,9 @@ from riskframe.functions.verdicts import rule_verdict as rule_text_verdict
 from riskframe.operators import label as ops
 from riskframe.operators.clean import clean_transactions
 from riskframe.operators.report import dimension_summary
-from riskframe.operators.schema import conform_columns, union_sources
+from riskframe.operators.schema import conform_columns, field_check, union_sources
 from riskframe.plans.base import cleaned_set, labelled_set
+from riskframe.session import work_dir
 from riskframe.sources.tables import BLACKLIST_RAW, CARD_TXNS, CHARGEBACK_RAW, LEGACY_TXNS, read_table
 
 
@@ -52,9 +53,25 @@ def resolve_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_set(spark, data_dir).select("row_id", "fraud_label", "label_source")
 
 
+def run_label_job(cleaned: DataFrame, chargebacks: DataFrame | None, blacklist: DataFrame | None, out_dir: str,
+                  **options) -> DataFrame:
+    """Label cleaned transactions; write the labelled set once (with its evidence), then label_summary and
+    label_source_counts from the written set; return the labelled set (evidence dropped) read back."""
+    spark = cleaned.sparkSession
+    ops.label_transactions(cleaned, chargebacks, blacklist, keep_evidence=True, **options).write.mode(
+        "overwrite").parquet(f"{out_dir}/labelled")
+    ev = spark.read.parquet(f"{out_dir}/labelled")
+    ops.label_summary(ev).write.mode("overwrite").parquet(f"{out_dir}/label_summary")
+    labelled = ev.drop(*ops.EVIDENCE_COLUMNS)
+    ops.label_source_counts(labelled).write.mode("overwrite").parquet(f"{out_dir}/label_source_counts")
+    return labelled
+
+
 def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled set: cleaned columns plus fraud_label and label_source."""
-    return labelled_set(spark, data_dir)
+    """The labelling job over cleaned card_txns: every cleaned column plus fraud_label and label_source,
+    written once with the label summary and the rows per label source."""
+    return run_label_job(cleaned_set(spark, data_dir), read_table(spark, data_dir, CHARGEBACK_RAW),
+                         read_table(spark, data_dir, BLACKLIST_RAW), work_dir(spark, "label"))
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +106,22 @@ def import_all_transactions(spark: SparkSession, data_dir: str, force: bool = Tr
 
 
 def label_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both uploads imported with force, cleaned as one table and labelled; re-sent legacy lines lose."""
-    union = import_all_transactions(spark, data_dir, force=True).data
-    cleaned = clean_transactions(union, order_by="_ord")
-    lab = ops.label_transactions(cleaned, read_table(spark, data_dir, CHARGEBACK_RAW),
-                                 read_table(spark, data_dir, BLACKLIST_RAW))
+    """Both uploads imported with force, cleaned as one table and labelled; re-sent legacy lines lose.
+
+    The import writes each upload's field findings (the legacy layout lacks
+    merchant_name, which is recorded as missing_required), and the labelled
+    union is written once.
+    """
+    out = work_dir(spark, "all_uploads")
+    findings = None
+    for name in (CARD_TXNS, LEGACY_TXNS):
+        f = field_check(conform_columns(read_table(spark, data_dir, name), TRANSACTIONS), TRANSACTIONS)
+        findings = f if findings is None else findings.unionByName(f)
+    findings.write.parquet(f"{out}/field_check")
+    union = import_all_transactions(spark, data_dir, force=True)
+    cleaned = clean_transactions(union.data, order_by="_ord")
+    ops.label_transactions(cleaned, read_table(spark, data_dir, CHARGEBACK_RAW),
+                           read_table(spark, data_dir, BLACKLIST_RAW)).write.parquet(f"{out}/labelled")
+    lab = spark.read.parquet(f"{out}/labelled")
     return lab.select("source_table", "row_id", "txn_id", "txn_time", "txn_amount", "channel", "fraud_label",
                       "label_source")
