@@ -63,3 +63,24 @@ def test_masked_profile_hides_only_card_numbers(spark):
                                "entity_type string, entity_value string")
     got = [tuple(r) for r in mask_entity_values(df).collect()]
     assert got == [("card_no", "622202******1234"), ("merchant_id", "M000000001"), ("card_no", None)]
+
+
+def test_dedup_is_an_aggregation_not_a_window(spark, small_dir):
+    from riskframe.operators.clean import dedup_first
+    plan = _plan(dedup_first(spark.read.parquet(f"{small_dir}/card_txns.parquet")))
+    assert "Window" not in plan
+    assert "partial_min" in plan
+
+
+def test_split_rank_windows_include_the_hash_bucket(spark, small_dir):
+    from riskframe.operators.split import split_stratified
+    plan = _plan(split_stratified(labelled_set(spark, small_dir)))
+    row_number_windows = [line for line in plan.splitlines() if "row_number()" in line]
+    assert row_number_windows and all("__bucket" in line for line in row_number_windows)
+
+
+def test_scans_read_only_the_columns_a_report_needs(spark, small_dir):
+    from riskframe.operators.report import monthly_trend
+    plan = _plan(monthly_trend(labelled_set(spark, small_dir)))
+    scans = [line for line in plan.splitlines() if "card_txns.parquet" in line and "FileScan" in line]
+    assert scans and not any("address" in line or "email" in line for line in scans)
