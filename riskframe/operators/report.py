@@ -115,22 +115,43 @@ def _class_values(df: DataFrame, features: list[str]) -> DataFrame:
             .select("__label", "__u.__i", "__u.feature", "__u.v").where(F.col("v").isNotNull()))
 
 
-def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "v") -> DataFrame:
+def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "v", buckets: int = 256,
+                  accuracy: int = 10000) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count).
 
-    Works on counts of distinct values, so memory grows with the number of
-    distinct values per group rather than with the rows.
+    No task holds all values of a group. Values are counted per distinct
+    value; an approximate quantile sketch per group cuts each group's value
+    range into ``buckets`` ordered buckets; bucket sizes and their running
+    totals (a table of groups x buckets rows) show which bucket holds each
+    middle rank; only the distinct values of those buckets are then ranked
+    exactly. The sketch only steers the search, so the result is exact.
     """
+    v = F.col(value_col)
     counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(*group_cols)
-    c = counts.select(*group_cols, value_col, (F.sum("__c").over(w) - F.col("__c")).alias("__before"),
-                      F.sum("__c").over(w).alias("__upto"), F.sum("__c").over(wn).alias("__n"))
-    k1 = F.floor((F.col("__n") - 1) / 2)
-    k2 = F.ceil((F.col("__n") - 1) / 2)
-    lo = F.when((F.col("__before") <= k1) & (k1 < F.col("__upto")), F.col(value_col))
-    hi = F.when((F.col("__before") <= k2) & (k2 < F.col("__upto")), F.col(value_col))
-    return c.groupBy(*group_cols).agg(((F.max(lo) + F.max(hi)) / 2).alias("median"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # One row per group with buckets - 1 sorted cut points: at most a few groups here, so the table is small.
+    bounds = values.groupBy(*group_cols).agg(F.percentile_approx(value_col, cuts, accuracy).alias("__cuts"))
+    placed = counts.join(F.broadcast(bounds), group_cols).select(
+        *group_cols, value_col, "__c", F.size(F.filter("__cuts", lambda x: x < v)).alias("__b"))
+    per_bucket = placed.groupBy(*group_cols, "__b").agg(F.sum("__c").alias("__bc"))
+    run = Window.partitionBy(*group_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.select(*group_cols, "__b", "__bc", (F.sum("__bc").over(run) - F.col("__bc")).alias("__start"),
+                                   F.sum("__bc").over(Window.partitionBy(*group_cols)).alias("__n"))
+    k1, k2 = F.floor((F.col("__n") - 1) / 2), F.ceil((F.col("__n") - 1) / 2)
+
+    def holds(k: Column) -> Column:
+        return (F.col("__start") <= k) & (k < F.col("__start") + F.col("__bc"))
+
+    targets = per_bucket.where(holds(k1) | holds(k2)).select(*group_cols, "__b", "__start", "__n")
+    near = placed.join(F.broadcast(targets), [*group_cols, "__b"])
+    within = Window.partitionBy(*group_cols, "__b").orderBy(value_col).rowsBetween(Window.unboundedPreceding,
+                                                                                  Window.currentRow)
+    ranked = near.select(*group_cols, value_col, "__n", (F.col("__start") + F.sum("__c").over(within)).alias("__upto"),
+                         F.col("__c"))
+    before = F.col("__upto") - F.col("__c")
+    lo = F.when((before <= k1) & (k1 < F.col("__upto")), v)
+    hi = F.when((before <= k2) & (k2 < F.col("__upto")), v)
+    return ranked.groupBy(*group_cols).agg(((F.max(lo) + F.max(hi)) / 2).alias("median"))
 
 
 def numeric_effects(df: DataFrame, features: tuple[str, ...] = DEFAULT_NUMERIC_FEATURES, top_k: int = 15,

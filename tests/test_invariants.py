@@ -155,3 +155,17 @@ def test_mask_summary_counts_cells(spark):
     r = mask_summary(df, DEFAULT_POLICY).first()
     assert (r.rows, r.columns_treated, r.cells_changed) == (2, 3, 2)
     assert mask_table(df).first().id_card == "12"
+
+
+def test_exact_median_is_exact_whatever_the_bucketing(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 57), ("d", 400)):
+        rows += [(g, float(rng.choice([rng.randint(-5, 5), rng.random() * 1e6, 0.0]))) for _ in range(n)]
+    rows += [("e", 42.0)] * 9
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g").v.median().to_dict()
+    for buckets in (2, 3, 16):
+        got = {r["g"]: r["median"] for r in report.exact_medians(df, ["g"], buckets=buckets).collect()}
+        assert got == want
