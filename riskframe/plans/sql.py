@@ -4,6 +4,8 @@ The SQL runs over the raw tables registered as views under their own names
 (card_txns, legacy_txns, chargeback_raw, blacklist_raw, batch_runs). It is a
 second, independent statement of each query, used to test the Spark jobs;
 it shares only the constant vocabularies (markers, layouts, codes) with them.
+Each statement is a module constant named for its query (``CLEAN_SUMMARY_SQL``
+states what ``clean_summary`` returns); ``reference_sql()`` maps names to them.
 """
 
 from __future__ import annotations
@@ -273,211 +275,6 @@ _MOVERS = (
 )
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL stating its result."""
-    amount, reformatted = amount_parts("txn_amount")
-    q: dict[str, str] = {}
-    q["dedup_first"] = "WITH " + DEDUP_CTE + " SELECT row_id, txn_id, txn_amount FROM dedup"
-    q["parse_time"] = f"SELECT row_id, txn_time, CAST({parse_time('txn_time')} AS TIMESTAMP) AS txn_ts FROM card_txns"
-    q["parse_amount"] = f"SELECT row_id, txn_amount, {amount} AS amount, {reformatted} AS reformatted FROM card_txns"
-    q["drop_invalid"] = ("SELECT * FROM (SELECT row_id, CAST(" + parse_time("txn_time") + " AS TIMESTAMP) AS txn_time, "
-                         + amount + " AS txn_amount FROM card_txns) WHERE txn_time IS NOT NULL AND txn_amount IS NOT NULL")
-    q["trim_strings"] = ("SELECT row_id, " + ", ".join(f"{clean(c)} AS {c}" for c in (
-        "card_no", "cardholder_name", "txn_time", "txn_amount", "currency", "risk_score", "channel", "email")) + " FROM card_txns")
-    q["normalize_currency"] = f"SELECT row_id, {currency(clean('currency'))} AS currency FROM card_txns"
-    q["normalize_txn_type"] = f"SELECT row_id, {txn_type('txn_type')} AS txn_type FROM card_txns"
-    q["clean_transactions"] = with_cleaned("SELECT * FROM cleaned")
-    q["clean_summary"] = ("WITH " + DEDUP_CTE + ", f AS (SELECT CAST(" + parse_time("txn_time") + " AS TIMESTAMP) AS t, "
-                          + amount + " AS a, " + reformatted + " AS r FROM dedup) SELECT "
-                          "(SELECT count(*) FROM card_txns) AS initial_rows, "
-                          "(SELECT count(*) FROM card_txns) - count(*) AS duplicates_removed, "
-                          + cnt("t IS NULL") + " AS bad_time_removed, " + cnt("t IS NOT NULL AND a IS NULL")
-                          + " AS bad_amount_removed, " + cnt("t IS NOT NULL AND a IS NOT NULL") + " AS final_rows, "
-                          + cnt("t IS NOT NULL") + " AS times_parsed, " + cnt("t IS NOT NULL AND a IS NOT NULL AND r")
-                          + " AS amounts_reformatted FROM f")
-    q["chargeback_verdict"] = f"SELECT row_id, chargeback_result, {chargeback_verdict('chargeback_result')} AS verdict FROM chargeback_raw"
-    q["manual_verdict"] = (f"SELECT row_id, {clean('manual_result')} AS manual_result, "
-                           f"{manual_verdict(clean('manual_result'))} AS verdict FROM card_txns")
-    q["rule_verdict"] = f"SELECT row_id, rule_hit, {rule_verdict('rule_hit')} AS verdict FROM card_txns"
-    q["join_chargebacks"] = "WITH " + EVIDENCE_CTES + " SELECT row_id, txn_id, chargeback_verdict FROM evidence"
-    q["blacklist_hit"] = "WITH " + EVIDENCE_CTES + " SELECT row_id, blacklist_hit AS hit FROM evidence"
-    q["resolve_labels"] = with_labelled("SELECT row_id, fraud_label, label_source FROM labelled")
-    q["label_transactions"] = with_labelled("SELECT * FROM labelled")
-    q["label_summary"] = with_labelled(
-        "SELECT total, genuine, fraud, suspicious, unknown, " + ", ".join(
-            f"coalesce(CAST({k} AS DOUBLE) / nullif(total, 0), 0.0) AS {k}_share" for k in ("genuine", "fraud", "suspicious", "unknown"))
-        + ", CAST(genuine AS DOUBLE) / nullif(fraud, 0) AS genuine_fraud_ratio, chargeback_evidence, manual_evidence, rule_evidence "
-        "FROM (SELECT count(*) AS total, " + cnt("fraud_label = 0") + " AS genuine, " + cnt("fraud_label = 1") + " AS fraud, "
-        + cnt("fraud_label = 2") + " AS suspicious, " + cnt("fraud_label = -1") + " AS unknown, "
-        + cnt("chargeback_verdict IS NOT NULL") + " AS chargeback_evidence, " + cnt("manual_verdict IS NOT NULL")
-        + " AS manual_evidence, " + cnt("rule_verdict = 2 OR blacklist_hit") + " AS rule_evidence FROM labelled_ev)")
-    q["label_source_counts"] = with_labelled("SELECT label_source, count(*) AS rows FROM labelled GROUP BY label_source "
-                                             "ORDER BY rows DESC, label_source")
-    q["channel_fraud_slice"] = with_labelled(
-        f"SELECT channel, count(*) AS rows, {cnt('fraud_label = 1')} AS fraud, {cnt('fraud_label = 2')} AS suspicious, "
-        f"{cnt('fraud_label = 0')} AS genuine, CAST(sum(txn_amount) AS DECIMAL(30,4)) AS amount_sum, "
-        f"{ratio4('count_if(fraud_label = 1)', 'count(*)')} AS fraud_rate FROM labelled WHERE channel IS NOT NULL GROUP BY channel")
-    q["fraud_metrics"] = with_labelled(
-        "SELECT total, genuine, fraud, suspicious, unknown, CAST(fraud AS DOUBLE) / greatest(total, 1) AS fraud_rate, "
-        "CAST(fraud AS DOUBLE) / greatest(genuine + fraud + suspicious, 1) AS labelled_fraud_rate, "
-        "CAST(genuine AS DOUBLE) / greatest(fraud, 1) AS genuine_fraud_ratio, "
-        "CAST(genuine + fraud + suspicious AS DOUBLE) / greatest(total, 1) AS labelled_share FROM (SELECT count(*) AS total, "
-        + cnt("fraud_label = 0") + " AS genuine, " + cnt("fraud_label = 1") + " AS fraud, " + cnt("fraud_label = 2")
-        + " AS suspicious, " + cnt("fraud_label = -1") + " AS unknown FROM labelled)")
-    q["class_imbalance"] = with_labelled(
-        "SELECT fraud_label, CASE fraud_label WHEN 0 THEN 'genuine' WHEN 1 THEN 'fraud' WHEN 2 THEN 'suspicious' "
-        "WHEN -1 THEN 'unknown' ELSE CAST(fraud_label AS VARCHAR) END AS label_name, rows, "
-        "CAST(rows AS DOUBLE) / sum(rows) OVER () AS share, "
-        "CAST(rows AS DOUBLE) / greatest(sum(CASE WHEN fraud_label = 1 THEN rows ELSE 0 END) OVER (), 1) AS weight "
-        "FROM (SELECT fraud_label, count(*) AS rows FROM labelled GROUP BY fraud_label) ORDER BY fraud_label")
-    q["field_coverage"] = with_labelled(
-        "SELECT field, CAST(count_if(v IS NOT NULL AND " + strip("v") + " <> '') AS DOUBLE) / count(*) AS coverage, "
-        "CAST(count(DISTINCT CASE WHEN v IS NOT NULL AND " + strip("v") + " <> '' THEN v END) AS BIGINT) AS distinct_values FROM ("
-        + " UNION ALL ".join(f"SELECT {i} AS i, {_lit(c)} AS field, "
-                             + ("strftime(txn_time, '%Y-%m-%d %H:%M:%S')" if c == "txn_time" else f"CAST({c} AS VARCHAR)")
-                             + " AS v FROM labelled"
-                             for i, c in enumerate(("card_no", "txn_time", "txn_amount", "merchant_id", "txn_type", "channel")))
-        + ") GROUP BY i, field ORDER BY i")
-    q["monthly_trend"] = with_labelled(
-        "SELECT month, total, fraud, suspicious, genuine, " + ratio4("fraud", "total") + " AS fraud_rate, "
-        + ratio4("suspicious", "total") + " AS suspicious_rate, CASE WHEN prev > 0 THEN " + ratio4("fraud - prev", "prev")
-        + " END AS fraud_change, coalesce(prev = 0 AND fraud > 0, false) AS from_zero FROM (SELECT *, lag(fraud) OVER (ORDER BY month) AS prev "
-        "FROM (SELECT strftime(txn_time, '%Y-%m') AS month, count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud, "
-        + cnt("fraud_label = 2") + " AS suspicious, " + cnt("fraud_label = 0") + " AS genuine FROM labelled "
-        "WHERE txn_time IS NOT NULL GROUP BY 1)) ORDER BY month")
-    q["daily_trend"] = with_labelled(
-        "SELECT day, total, fraud, " + ratio4("fraud", "total") + " AS fraud_rate FROM (SELECT CAST(txn_time AS DATE) AS day, "
-        "count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud FROM labelled WHERE txn_time IS NOT NULL GROUP BY 1) ORDER BY day")
-    q["weekday_trend"] = with_labelled(
-        "SELECT weekday, total, fraud, " + ratio4("fraud", "total") + " AS fraud_rate FROM (SELECT CAST(isodow(txn_time) - 1 AS INTEGER) "
-        "AS weekday, count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud FROM labelled WHERE txn_time IS NOT NULL GROUP BY 1) "
-        "ORDER BY weekday")
-    q["dimension_summary"] = with_labelled(", " + _dimension_summary(DIMENSIONS) + " SELECT dimension, value, total, fraud, "
-                                           "suspicious, genuine, amount_sum, fraud_rate, row_share, fraud_share, risk_band "
-                                           "FROM dsummary ORDER BY i, fraud DESC, value")
-    q["risk_hotspots"] = with_labelled(
-        ", " + _dimension_summary(DIMENSIONS) + ", r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) AS rk "
-        "FROM dsummary), e AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) AS rk FROM dsummary "
-        "WHERE risk_band IN ('high', 'critical')), h AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) "
-        "AS rk FROM dsummary WHERE fraud_rate >= 0.05), h6 AS (SELECT * FROM h WHERE rk <= 3 ORDER BY i, rk LIMIT 6) "
-        "SELECT 'top' AS kind, dimension, CAST(rk AS INTEGER) AS rank, value, fraud, fraud_rate, risk_band FROM r WHERE rk <= 10 UNION ALL "
-        "SELECT 'elevated', dimension, CAST(rk AS INTEGER), value, fraud, fraud_rate, risk_band FROM e WHERE rk <= 5 UNION ALL "
-        "SELECT 'headline', dimension, CAST(rk AS INTEGER), value, fraud, fraud_rate, risk_band FROM h6")
-    q["trend_alert"] = with_labelled(
-        ", mt AS (SELECT strftime(txn_time, '%Y-%m') AS month, count(*) AS total, count_if(fraud_label = 1) AS fraud FROM labelled "
-        "WHERE txn_time IS NOT NULL GROUP BY 1), ml AS (SELECT *, lag(fraud) OVER (ORDER BY month) AS prev FROM mt), "
-        "o AS (SELECT CAST(count_if(fraud_label = 1) AS DOUBLE) / greatest(count(*), 1) AS fraud_rate FROM labelled), "
-        "l AS (SELECT (SELECT count(*) FROM mt) AS months, month, CAST(fraud - prev AS DOUBLE) / greatest(prev, 1) AS chg FROM ml "
-        "ORDER BY month DESC LIMIT 1) SELECT o.fraud_rate, CASE WHEN o.fraud_rate >= 0.05 THEN 'red' WHEN o.fraud_rate >= 0.01 "
-        "THEN 'amber' ELSE 'green' END AS level, CASE WHEN l.months >= 2 THEN l.month END AS last_month, "
-        "CASE WHEN l.months >= 2 THEN l.chg END AS last_change, CASE WHEN l.months < 2 OR l.months IS NULL THEN NULL "
-        "WHEN l.chg > 0.3 THEN 'surge' WHEN l.chg < -0.3 THEN 'drop' ELSE 'stable' END AS trend FROM o LEFT JOIN l ON true")
-    q["split_by_date"] = with_labelled(", " + DATE_SPLIT_CTE + " SELECT row_id, txn_time, split FROM dsplit")
-    q["leak_report"] = with_labelled(
-        ", " + DATE_SPLIT_CTE + ", tc AS (SELECT DISTINCT card_no FROM dsplit WHERE split = 'train' AND card_no IS NOT NULL), "
-        "s AS (SELECT * FROM (VALUES ('valid'), ('backtest')) v(split)) SELECT s.split, CAST((SELECT count(*) FROM dsplit d "
-        "WHERE d.split = s.split AND d.card_no IN (SELECT card_no FROM tc)) AS BIGINT) AS leaked_rows FROM s")
-    q["fix_leak"] = with_labelled(
-        ", " + DATE_SPLIT_CTE + ", tc AS (SELECT DISTINCT card_no FROM dsplit WHERE split = 'train' AND card_no IS NOT NULL) "
-        "SELECT row_id, card_no, CASE WHEN split IN ('valid', 'backtest') AND card_no IN (SELECT card_no FROM tc) THEN 'train' "
-        "ELSE split END AS split FROM dsplit")
-    q["split_summary"] = with_labelled(
-        ", " + DATE_SPLIT_CTE + ", s AS (SELECT * FROM (VALUES ('train'), ('valid'), ('backtest')) v(split)) "
-        "SELECT s.split, CAST(count(d.row_id) AS BIGINT) AS rows, coalesce(CAST(count(d.row_id) AS DOUBLE) / nullif((SELECT count(*) FROM dsplit), 0), 0.0) AS share, "
-        "coalesce(CAST(count_if(d.fraud_label = 1) AS DOUBLE) / nullif(count(d.row_id), 0), 0.0) AS fraud_rate, "
-        + ", ".join(f"CAST(count_if(d.fraud_label = {code}) AS BIGINT) AS {name}" for name, code in
-                    (("genuine", 0), ("fraud", 1), ("suspicious", 2), ("unknown", -1)))
-        + " FROM s LEFT JOIN dsplit d ON d.split = s.split GROUP BY s.split")
-    q["split_comparison"] = with_labelled(
-        ", " + DATE_SPLIT_CTE + ", roles AS (SELECT 'all' AS role, fraud_label FROM labelled UNION ALL SELECT split, fraud_label FROM dsplit), "
-        "s AS (SELECT * FROM (VALUES ('all'), ('train'), ('valid'), ('backtest')) v(role)) SELECT s.role, "
-        "CAST(count(r.fraud_label) AS BIGINT) AS total, " + ", ".join(
-            f"CAST(count_if(r.fraud_label = {code}) AS BIGINT) AS {name}" for name, code in
-            (("genuine", 0), ("fraud", 1), ("suspicious", 2), ("unknown", -1)))
-        + ", round_even(CAST(count_if(r.fraud_label = 1) AS DOUBLE) * 10000.0 / greatest(count(r.fraud_label), 1), 0) / 100.0 "
-        "AS fraud_rate_pct FROM s LEFT JOIN roles r ON r.role = s.role GROUP BY s.role")
-    q["filter_export_rows"] = with_labelled(
-        "SELECT row_id, fraud_label, txn_time FROM labelled WHERE fraud_label IN (1, 2) AND txn_time >= TIMESTAMP '2024-07-01 00:00:00' "
-        "AND txn_time < TIMESTAMP '2024-09-01 00:00:00'")
-    q["submission_table"] = with_labelled(f"SELECT txn_id, fraud_label, {to_number('risk_score')} / 100.0 AS probability FROM labelled")
-    q["shape_columns"] = with_labelled(
-        "SELECT txn_id AS id, card_no, txn_amount, CASE fraud_label WHEN 1 THEN 'FRAUD' WHEN 0 THEN 'GENUINE' "
-        "ELSE CAST(fraud_label AS VARCHAR) END AS label, channel FROM labelled")
-    q["drop_null_rows"] = ("SELECT row_id, card_no, device_id, ip FROM card_txns WHERE card_no IS NOT NULL AND device_id IS NOT NULL "
-                           "AND ip IS NOT NULL")
-    q["drop_sparse_columns"] = (
-        "SELECT column_name, non_null, non_null >= floor(n / 2) AS kept FROM (" + " UNION ALL ".join(
-            f"SELECT {i} AS i, {_lit(c)} AS column_name, CAST(count({c}) AS BIGINT) AS non_null, count(*) AS n FROM card_txns"
-            for i, c in enumerate(TXN_COLUMNS)) + ") ORDER BY i")
-    q["distinct_rows"] = ("SELECT row_id, txn_id FROM card_txns QUALIFY row_number() OVER (PARTITION BY "
-                          + ", ".join(c for c in TXN_COLUMNS if c != "row_id") + " ORDER BY row_id) = 1")
-    q["union_sources"] = "SELECT 'card_txns' AS source_table, row_id, txn_id, merchant_name FROM card_txns"
-    q["import_chargebacks"] = ("SELECT row_id, txn_id, chargeback_time, chargeback_reason, chargeback_amount, chargeback_result "
-                               "FROM chargeback_raw")
-    q["import_blacklist"] = "SELECT row_id, entity_type, entity_value, list_time, risk_level, source FROM blacklist_raw"
-    q["entity_stats"] = with_labelled(", " + ENTITY_CTES + " SELECT entity_type, entity_value, txn_count, amount_sum, fraud_count, "
-                                      "suspicious_count, merchant_count, province_count, device_count, fraud_rate, risk_band FROM estats_b")
-    q["entity_velocity"] = with_labelled(", " + ENTITY_CTES + " SELECT * FROM evel")
-    q["entity_profile"] = with_labelled(", " + ENTITY_CTES + " SELECT * FROM eprofile")
-    q["profile_entities"] = q["entity_profile"]
-    q["entity_lags"] = with_labelled(", " + ENTITY_CTES + " SELECT row_id, entity_value AS card_no, gap_hours, amount_ratio "
-                                     "FROM egaps WHERE entity_type = 'card_no'")
-    q["top_entities"] = with_labelled(
-        ", " + ENTITY_CTES + " SELECT entity_type, CAST(rk AS INTEGER) AS rank, entity_value, txn_count, fraud_count, fraud_rate FROM "
-        "(SELECT *, row_number() OVER (PARTITION BY entity_type ORDER BY fraud_count DESC, entity_value) AS rk FROM estats_b) WHERE rk <= 20")
-    q["entity_anomalies"] = with_labelled(
-        ", " + ENTITY_CTES + ", ea AS (SELECT *, concat_ws('; ', CASE WHEN fraud_rate >= 0.05 AND fraud_count >= 1 THEN 'high_fraud_rate' END, "
-        "CASE WHEN txn_count >= 20 THEN 'high_frequency' END, CASE WHEN mean_gap_hours < 1 THEN 'short_interval' END, "
-        "CASE WHEN province_count >= 5 THEN 'many_provinces' END, CASE WHEN device_count >= 5 THEN 'many_devices' END) AS reasons "
-        "FROM eprofile) SELECT entity_type, entity_value, txn_count, fraud_count, fraud_rate, reasons FROM ea WHERE reasons <> ''")
-    q["dataset_overview"] = with_labelled(
-        "SELECT count(*) AS rows, CAST(count(DISTINCT card_no) AS BIGINT) AS cards, CAST(count(DISTINCT merchant_id) AS BIGINT) AS merchants, "
-        "CAST(count(DISTINCT device_id) AS BIGINT) AS devices, CAST(count(DISTINCT province) AS BIGINT) AS provinces, "
-        + cnt("fraud_label = 1") + " AS frauds, coalesce(CAST(count_if(fraud_label = 1) AS DOUBLE) / nullif(count(*), 0), 0.0) "
-        "AS fraud_rate FROM labelled")
-    q["compare_overall"] = with_labelled(", " + COMPARE_CTES + ", " + _OVERALL + " SELECT * FROM overall")
-    q["compare_dimensions"] = with_labelled(", " + COMPARE_CTES + ", " + _DIFFS + " SELECT * FROM diffs")
-    q["top_movers"] = with_labelled(", " + COMPARE_CTES + ", " + _DIFFS + ", " + _MOVERS + " SELECT * FROM top_movers")
-    q["drift_alerts"] = with_labelled(
-        ", " + COMPARE_CTES + ", " + _OVERALL + ", " + _DIFFS + ", " + _MOVERS + " SELECT 'overall' AS scope, CAST(NULL AS VARCHAR) AS value, "
-        "CASE WHEN abs(diff) < 0.1 THEN 'green' WHEN abs(diff) < 0.5 THEN 'amber' ELSE 'red' END AS level, "
-        "CASE WHEN diff > 0.3 THEN 'rising' WHEN diff < -0.3 THEN 'falling' ELSE 'stable' END AS trend, diff AS rate_change_pp, "
-        "CAST(NULL AS BIGINT) AS fraud_diff FROM overall WHERE metric = 'fraud_rate_pct' UNION ALL SELECT dimension, value, NULL, NULL, "
-        "rate_diff, fraud_diff FROM top_movers WHERE direction = 'rising' AND rank = 1 AND fraud_diff >= 3")
-    q["compare_batches"] = q["drift_alerts"]
-    q["gate_rate_range"] = with_labelled(
-        "SELECT 'rate_range' AS gate, CASE WHEN r IS NULL THEN 'SKIP' WHEN r BETWEEN 0.0005 AND 0.15 THEN 'PASS' ELSE 'WARN' END AS status, "
-        "CASE WHEN r IS NULL OR r BETWEEN 0.0005 AND 0.15 THEN 'none' ELSE 'minor' END AS severity, r AS observed FROM "
-        "(SELECT CAST(count_if(fraud_label = 1) AS DOUBLE) / nullif(count(*), 0) AS r FROM labelled)")
-    q["gate_rate_volatility"] = with_labelled(
-        ", cur AS (SELECT count(*) AS rows, CAST(count_if(fraud_label = 1) AS DOUBLE) * 100.0 / nullif(count(*), 0) AS c FROM labelled), "
-        "h AS (SELECT *, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS n FROM batch_runs WHERE task_name = 'daily_card_risk'), "
-        "p AS (SELECT CAST(fraud_rows AS DOUBLE) * 100.0 / total_rows AS p FROM h WHERE n <= 10 AND total_rows > 0 ORDER BY n LIMIT 1), "
-        "j AS (SELECT cur.rows, cur.c, p.p FROM cur LEFT JOIN p ON true), g AS (SELECT *, CASE WHEN p > 0 THEN abs(c - p) / p * 100.0 END AS o FROM j) "
-        "SELECT 'rate_volatility' AS gate, CASE WHEN p IS NULL OR rows = 0 THEN 'SKIP' WHEN p = 0 AND c > 0 THEN 'WARN' "
-        "WHEN o > 50 THEN 'WARN' ELSE 'PASS' END AS status, CASE WHEN p IS NULL OR rows = 0 THEN 'none' WHEN (p = 0 AND c > 0) OR o > 50 "
-        "THEN 'major' ELSE 'none' END AS severity, c AS current_pct, p AS previous_pct, o AS observed FROM g")
-    q["gate_non_empty"] = with_labelled(
-        ", n AS (SELECT fraud_label, count(*) AS c FROM labelled GROUP BY fraud_label), t AS (SELECT CAST(coalesce(sum(floor(CAST(c AS DOUBLE) * 0.7)), 0) AS BIGINT) AS train FROM n), "
-        "a AS (SELECT count(*) AS c FROM labelled) SELECT 'non_empty_labelled' AS gate, CASE WHEN c = 0 THEN 'BLOCK' ELSE 'PASS' END AS status, "
-        "CASE WHEN c = 0 THEN 'critical' ELSE 'none' END AS severity, c AS observed FROM a UNION ALL SELECT 'non_empty_train', "
-        "CASE WHEN train = 0 THEN 'BLOCK' ELSE 'PASS' END, CASE WHEN train = 0 THEN 'major' ELSE 'none' END, train FROM t")
-    for name, (col, fn) in {"mask_card": ("card_no", None), "mask_name": ("cardholder_name", None), "mask_id": ("id_card", None),
-                            "mask_phone": ("phone", None), "mask_email": ("email", None), "mask_address": ("address", None)}.items():
-        q[name] = f"SELECT row_id, {col}, {MASK_SQL[name](col)} AS masked FROM card_txns"
-    q["hash_column"] = "SELECT row_id, device_id, substr(sha256(device_id), 1, 16) AS hashed FROM card_txns"
-    q["mask_table"] = ("SELECT row_id, " + ", ".join(f"{MASK_SQL[f](c)} AS {c}" for c, f in (
-        ("card_no", "mask_card"), ("cardholder_name", "mask_name"), ("id_card", "mask_id"), ("phone", "mask_phone"),
-        ("email", "mask_email"), ("address", "mask_address"))) + ", substr(sha256(device_id), 1, 16) AS device_id, "
-        "substr(sha256(ip), 1, 16) AS ip, '[REDACTED]' AS auth_code, txn_id FROM card_txns")
-    q["mask_summary"] = with_labelled(
-        ", " + DATE_SPLIT_CTE + " SELECT split, count(*) AS rows, 8 AS columns_treated, CAST(sum(" + " + ".join(
-            f"CAST(({c}) IS DISTINCT FROM ({MASK_SQL[f](c)}) AS BIGINT)" for c, f in (
-                ("card_no", "mask_card"), ("cardholder_name", "mask_name"), ("id_card", "mask_id"), ("phone", "mask_phone"),
-                ("email", "mask_email"), ("address", "mask_address")))
-        + " + CAST(device_id IS DISTINCT FROM substr(sha256(device_id), 1, 16) AS BIGINT)"
-        " + CAST(ip IS DISTINCT FROM substr(sha256(ip), 1, 16) AS BIGINT)) AS BIGINT) AS cells_changed FROM dsplit GROUP BY split ORDER BY split")
-    return q
 
 
 def _stars(n: str) -> str:
@@ -517,3 +314,286 @@ MASK_SQL = {
     "mask_phone": lambda x: _short_long(x, 7, 3, 4), "mask_email": _mask_email,
     "mask_address": lambda x: _short_long(x, 6, 4, 2),
 }
+
+
+# Reference SQL per query, each constant named for the query whose result it states.
+
+# Amount parsing and its reformatted flag, shared by several statements.
+amount, reformatted = amount_parts("txn_amount")
+
+DEDUP_FIRST_SQL = "WITH " + DEDUP_CTE + " SELECT row_id, txn_id, txn_amount FROM dedup"
+PARSE_TIME_SQL = f"SELECT row_id, txn_time, CAST({parse_time('txn_time')} AS TIMESTAMP) AS txn_ts FROM card_txns"
+PARSE_AMOUNT_SQL = f"SELECT row_id, txn_amount, {amount} AS amount, {reformatted} AS reformatted FROM card_txns"
+DROP_INVALID_SQL = ("SELECT * FROM (SELECT row_id, CAST(" + parse_time("txn_time") + " AS TIMESTAMP) AS txn_time, "
+                    + amount + " AS txn_amount FROM card_txns) WHERE txn_time IS NOT NULL AND txn_amount IS NOT NULL")
+TRIM_STRINGS_SQL = ("SELECT row_id, " + ", ".join(f"{clean(c)} AS {c}" for c in (
+    "card_no", "cardholder_name", "txn_time", "txn_amount", "currency", "risk_score", "channel", "email")) + " FROM card_txns")
+NORMALIZE_CURRENCY_SQL = f"SELECT row_id, {currency(clean('currency'))} AS currency FROM card_txns"
+NORMALIZE_TXN_TYPE_SQL = f"SELECT row_id, {txn_type('txn_type')} AS txn_type FROM card_txns"
+CLEAN_TRANSACTIONS_SQL = with_cleaned("SELECT * FROM cleaned")
+CLEAN_SUMMARY_SQL = ("WITH " + DEDUP_CTE + ", f AS (SELECT CAST(" + parse_time("txn_time") + " AS TIMESTAMP) AS t, "
+                     + amount + " AS a, " + reformatted + " AS r FROM dedup) SELECT "
+                     "(SELECT count(*) FROM card_txns) AS initial_rows, "
+                     "(SELECT count(*) FROM card_txns) - count(*) AS duplicates_removed, "
+                     + cnt("t IS NULL") + " AS bad_time_removed, " + cnt("t IS NOT NULL AND a IS NULL")
+                     + " AS bad_amount_removed, " + cnt("t IS NOT NULL AND a IS NOT NULL") + " AS final_rows, "
+                     + cnt("t IS NOT NULL") + " AS times_parsed, " + cnt("t IS NOT NULL AND a IS NOT NULL AND r")
+                     + " AS amounts_reformatted FROM f")
+CHARGEBACK_VERDICT_SQL = f"SELECT row_id, chargeback_result, {chargeback_verdict('chargeback_result')} AS verdict FROM chargeback_raw"
+MANUAL_VERDICT_SQL = (f"SELECT row_id, {clean('manual_result')} AS manual_result, "
+                      f"{manual_verdict(clean('manual_result'))} AS verdict FROM card_txns")
+RULE_VERDICT_SQL = f"SELECT row_id, rule_hit, {rule_verdict('rule_hit')} AS verdict FROM card_txns"
+JOIN_CHARGEBACKS_SQL = "WITH " + EVIDENCE_CTES + " SELECT row_id, txn_id, chargeback_verdict FROM evidence"
+BLACKLIST_HIT_SQL = "WITH " + EVIDENCE_CTES + " SELECT row_id, blacklist_hit AS hit FROM evidence"
+RESOLVE_LABELS_SQL = with_labelled("SELECT row_id, fraud_label, label_source FROM labelled")
+LABEL_TRANSACTIONS_SQL = with_labelled("SELECT * FROM labelled")
+LABEL_SUMMARY_SQL = with_labelled(
+    "SELECT total, genuine, fraud, suspicious, unknown, " + ", ".join(
+       f"coalesce(CAST({k} AS DOUBLE) / nullif(total, 0), 0.0) AS {k}_share" for k in ("genuine", "fraud", "suspicious", "unknown"))
+    + ", CAST(genuine AS DOUBLE) / nullif(fraud, 0) AS genuine_fraud_ratio, chargeback_evidence, manual_evidence, rule_evidence "
+    "FROM (SELECT count(*) AS total, " + cnt("fraud_label = 0") + " AS genuine, " + cnt("fraud_label = 1") + " AS fraud, "
+    + cnt("fraud_label = 2") + " AS suspicious, " + cnt("fraud_label = -1") + " AS unknown, "
+    + cnt("chargeback_verdict IS NOT NULL") + " AS chargeback_evidence, " + cnt("manual_verdict IS NOT NULL")
+    + " AS manual_evidence, " + cnt("rule_verdict = 2 OR blacklist_hit") + " AS rule_evidence FROM labelled_ev)")
+LABEL_SOURCE_COUNTS_SQL = with_labelled("SELECT label_source, count(*) AS rows FROM labelled GROUP BY label_source "
+                                        "ORDER BY rows DESC, label_source")
+CHANNEL_FRAUD_SLICE_SQL = with_labelled(
+    f"SELECT channel, count(*) AS rows, {cnt('fraud_label = 1')} AS fraud, {cnt('fraud_label = 2')} AS suspicious, "
+    f"{cnt('fraud_label = 0')} AS genuine, CAST(sum(txn_amount) AS DECIMAL(30,4)) AS amount_sum, "
+    f"{ratio4('count_if(fraud_label = 1)', 'count(*)')} AS fraud_rate FROM labelled WHERE channel IS NOT NULL GROUP BY channel")
+FRAUD_METRICS_SQL = with_labelled(
+    "SELECT total, genuine, fraud, suspicious, unknown, CAST(fraud AS DOUBLE) / greatest(total, 1) AS fraud_rate, "
+    "CAST(fraud AS DOUBLE) / greatest(genuine + fraud + suspicious, 1) AS labelled_fraud_rate, "
+    "CAST(genuine AS DOUBLE) / greatest(fraud, 1) AS genuine_fraud_ratio, "
+    "CAST(genuine + fraud + suspicious AS DOUBLE) / greatest(total, 1) AS labelled_share FROM (SELECT count(*) AS total, "
+    + cnt("fraud_label = 0") + " AS genuine, " + cnt("fraud_label = 1") + " AS fraud, " + cnt("fraud_label = 2")
+    + " AS suspicious, " + cnt("fraud_label = -1") + " AS unknown FROM labelled)")
+CLASS_IMBALANCE_SQL = with_labelled(
+    "SELECT fraud_label, CASE fraud_label WHEN 0 THEN 'genuine' WHEN 1 THEN 'fraud' WHEN 2 THEN 'suspicious' "
+    "WHEN -1 THEN 'unknown' ELSE CAST(fraud_label AS VARCHAR) END AS label_name, rows, "
+    "CAST(rows AS DOUBLE) / sum(rows) OVER () AS share, "
+    "CAST(rows AS DOUBLE) / greatest(sum(CASE WHEN fraud_label = 1 THEN rows ELSE 0 END) OVER (), 1) AS weight "
+    "FROM (SELECT fraud_label, count(*) AS rows FROM labelled GROUP BY fraud_label) ORDER BY fraud_label")
+FIELD_COVERAGE_SQL = with_labelled(
+    "SELECT field, CAST(count_if(v IS NOT NULL AND " + strip("v") + " <> '') AS DOUBLE) / count(*) AS coverage, "
+    "CAST(count(DISTINCT CASE WHEN v IS NOT NULL AND " + strip("v") + " <> '' THEN v END) AS BIGINT) AS distinct_values FROM ("
+    + " UNION ALL ".join(f"SELECT {i} AS i, {_lit(c)} AS field, "
+                        + ("strftime(txn_time, '%Y-%m-%d %H:%M:%S')" if c == "txn_time" else f"CAST({c} AS VARCHAR)")
+                        + " AS v FROM labelled"
+                        for i, c in enumerate(("card_no", "txn_time", "txn_amount", "merchant_id", "txn_type", "channel")))
+    + ") GROUP BY i, field ORDER BY i")
+MONTHLY_TREND_SQL = with_labelled(
+    "SELECT month, total, fraud, suspicious, genuine, " + ratio4("fraud", "total") + " AS fraud_rate, "
+    + ratio4("suspicious", "total") + " AS suspicious_rate, CASE WHEN prev > 0 THEN " + ratio4("fraud - prev", "prev")
+    + " END AS fraud_change, coalesce(prev = 0 AND fraud > 0, false) AS from_zero FROM (SELECT *, lag(fraud) OVER (ORDER BY month) AS prev "
+    "FROM (SELECT strftime(txn_time, '%Y-%m') AS month, count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud, "
+    + cnt("fraud_label = 2") + " AS suspicious, " + cnt("fraud_label = 0") + " AS genuine FROM labelled "
+    "WHERE txn_time IS NOT NULL GROUP BY 1)) ORDER BY month")
+DAILY_TREND_SQL = with_labelled(
+    "SELECT day, total, fraud, " + ratio4("fraud", "total") + " AS fraud_rate FROM (SELECT CAST(txn_time AS DATE) AS day, "
+    "count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud FROM labelled WHERE txn_time IS NOT NULL GROUP BY 1) ORDER BY day")
+WEEKDAY_TREND_SQL = with_labelled(
+    "SELECT weekday, total, fraud, " + ratio4("fraud", "total") + " AS fraud_rate FROM (SELECT CAST(isodow(txn_time) - 1 AS INTEGER) "
+    "AS weekday, count(*) AS total, " + cnt("fraud_label = 1") + " AS fraud FROM labelled WHERE txn_time IS NOT NULL GROUP BY 1) "
+    "ORDER BY weekday")
+DIMENSION_SUMMARY_SQL = with_labelled(", " + _dimension_summary(DIMENSIONS) + " SELECT dimension, value, total, fraud, "
+                                      "suspicious, genuine, amount_sum, fraud_rate, row_share, fraud_share, risk_band "
+                                      "FROM dsummary ORDER BY i, fraud DESC, value")
+RISK_HOTSPOTS_SQL = with_labelled(
+    ", " + _dimension_summary(DIMENSIONS) + ", r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) AS rk "
+    "FROM dsummary), e AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) AS rk FROM dsummary "
+    "WHERE risk_band IN ('high', 'critical')), h AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY fraud DESC, value) "
+    "AS rk FROM dsummary WHERE fraud_rate >= 0.05), h6 AS (SELECT * FROM h WHERE rk <= 3 ORDER BY i, rk LIMIT 6) "
+    "SELECT 'top' AS kind, dimension, CAST(rk AS INTEGER) AS rank, value, fraud, fraud_rate, risk_band FROM r WHERE rk <= 10 UNION ALL "
+    "SELECT 'elevated', dimension, CAST(rk AS INTEGER), value, fraud, fraud_rate, risk_band FROM e WHERE rk <= 5 UNION ALL "
+    "SELECT 'headline', dimension, CAST(rk AS INTEGER), value, fraud, fraud_rate, risk_band FROM h6")
+TREND_ALERT_SQL = with_labelled(
+    ", mt AS (SELECT strftime(txn_time, '%Y-%m') AS month, count(*) AS total, count_if(fraud_label = 1) AS fraud FROM labelled "
+    "WHERE txn_time IS NOT NULL GROUP BY 1), ml AS (SELECT *, lag(fraud) OVER (ORDER BY month) AS prev FROM mt), "
+    "o AS (SELECT CAST(count_if(fraud_label = 1) AS DOUBLE) / greatest(count(*), 1) AS fraud_rate FROM labelled), "
+    "l AS (SELECT (SELECT count(*) FROM mt) AS months, month, CAST(fraud - prev AS DOUBLE) / greatest(prev, 1) AS chg FROM ml "
+    "ORDER BY month DESC LIMIT 1) SELECT o.fraud_rate, CASE WHEN o.fraud_rate >= 0.05 THEN 'red' WHEN o.fraud_rate >= 0.01 "
+    "THEN 'amber' ELSE 'green' END AS level, CASE WHEN l.months >= 2 THEN l.month END AS last_month, "
+    "CASE WHEN l.months >= 2 THEN l.chg END AS last_change, CASE WHEN l.months < 2 OR l.months IS NULL THEN NULL "
+    "WHEN l.chg > 0.3 THEN 'surge' WHEN l.chg < -0.3 THEN 'drop' ELSE 'stable' END AS trend FROM o LEFT JOIN l ON true")
+SPLIT_BY_DATE_SQL = with_labelled(", " + DATE_SPLIT_CTE + " SELECT row_id, txn_time, split FROM dsplit")
+LEAK_REPORT_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + ", tc AS (SELECT DISTINCT card_no FROM dsplit WHERE split = 'train' AND card_no IS NOT NULL), "
+    "s AS (SELECT * FROM (VALUES ('valid'), ('backtest')) v(split)) SELECT s.split, CAST((SELECT count(*) FROM dsplit d "
+    "WHERE d.split = s.split AND d.card_no IN (SELECT card_no FROM tc)) AS BIGINT) AS leaked_rows FROM s")
+FIX_LEAK_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + ", tc AS (SELECT DISTINCT card_no FROM dsplit WHERE split = 'train' AND card_no IS NOT NULL) "
+    "SELECT row_id, card_no, CASE WHEN split IN ('valid', 'backtest') AND card_no IN (SELECT card_no FROM tc) THEN 'train' "
+    "ELSE split END AS split FROM dsplit")
+SPLIT_SUMMARY_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + ", s AS (SELECT * FROM (VALUES ('train'), ('valid'), ('backtest')) v(split)) "
+    "SELECT s.split, CAST(count(d.row_id) AS BIGINT) AS rows, coalesce(CAST(count(d.row_id) AS DOUBLE) / nullif((SELECT count(*) FROM dsplit), 0), 0.0) AS share, "
+    "coalesce(CAST(count_if(d.fraud_label = 1) AS DOUBLE) / nullif(count(d.row_id), 0), 0.0) AS fraud_rate, "
+    + ", ".join(f"CAST(count_if(d.fraud_label = {code}) AS BIGINT) AS {name}" for name, code in
+               (("genuine", 0), ("fraud", 1), ("suspicious", 2), ("unknown", -1)))
+    + " FROM s LEFT JOIN dsplit d ON d.split = s.split GROUP BY s.split")
+SPLIT_COMPARISON_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + ", roles AS (SELECT 'all' AS role, fraud_label FROM labelled UNION ALL SELECT split, fraud_label FROM dsplit), "
+    "s AS (SELECT * FROM (VALUES ('all'), ('train'), ('valid'), ('backtest')) v(role)) SELECT s.role, "
+    "CAST(count(r.fraud_label) AS BIGINT) AS total, " + ", ".join(
+       f"CAST(count_if(r.fraud_label = {code}) AS BIGINT) AS {name}" for name, code in
+       (("genuine", 0), ("fraud", 1), ("suspicious", 2), ("unknown", -1)))
+    + ", round_even(CAST(count_if(r.fraud_label = 1) AS DOUBLE) * 10000.0 / greatest(count(r.fraud_label), 1), 0) / 100.0 "
+    "AS fraud_rate_pct FROM s LEFT JOIN roles r ON r.role = s.role GROUP BY s.role")
+FILTER_EXPORT_ROWS_SQL = with_labelled(
+    "SELECT row_id, fraud_label, txn_time FROM labelled WHERE fraud_label IN (1, 2) AND txn_time >= TIMESTAMP '2024-07-01 00:00:00' "
+    "AND txn_time < TIMESTAMP '2024-09-01 00:00:00'")
+SUBMISSION_TABLE_SQL = with_labelled(f"SELECT txn_id, fraud_label, {to_number('risk_score')} / 100.0 AS probability FROM labelled")
+SHAPE_COLUMNS_SQL = with_labelled(
+    "SELECT txn_id AS id, card_no, txn_amount, CASE fraud_label WHEN 1 THEN 'FRAUD' WHEN 0 THEN 'GENUINE' "
+    "ELSE CAST(fraud_label AS VARCHAR) END AS label, channel FROM labelled")
+DROP_NULL_ROWS_SQL = ("SELECT row_id, card_no, device_id, ip FROM card_txns WHERE card_no IS NOT NULL AND device_id IS NOT NULL "
+                      "AND ip IS NOT NULL")
+DROP_SPARSE_COLUMNS_SQL = (
+    "SELECT column_name, non_null, non_null >= floor(n / 2) AS kept FROM (" + " UNION ALL ".join(
+       f"SELECT {i} AS i, {_lit(c)} AS column_name, CAST(count({c}) AS BIGINT) AS non_null, count(*) AS n FROM card_txns"
+       for i, c in enumerate(TXN_COLUMNS)) + ") ORDER BY i")
+DISTINCT_ROWS_SQL = ("SELECT row_id, txn_id FROM card_txns QUALIFY row_number() OVER (PARTITION BY "
+                     + ", ".join(c for c in TXN_COLUMNS if c != "row_id") + " ORDER BY row_id) = 1")
+UNION_SOURCES_SQL = "SELECT 'card_txns' AS source_table, row_id, txn_id, merchant_name FROM card_txns"
+IMPORT_CHARGEBACKS_SQL = ("SELECT row_id, txn_id, chargeback_time, chargeback_reason, chargeback_amount, chargeback_result "
+                          "FROM chargeback_raw")
+IMPORT_BLACKLIST_SQL = "SELECT row_id, entity_type, entity_value, list_time, risk_level, source FROM blacklist_raw"
+ENTITY_STATS_SQL = with_labelled(", " + ENTITY_CTES + " SELECT entity_type, entity_value, txn_count, amount_sum, fraud_count, "
+                                 "suspicious_count, merchant_count, province_count, device_count, fraud_rate, risk_band FROM estats_b")
+ENTITY_VELOCITY_SQL = with_labelled(", " + ENTITY_CTES + " SELECT * FROM evel")
+ENTITY_PROFILE_SQL = with_labelled(", " + ENTITY_CTES + " SELECT * FROM eprofile")
+PROFILE_ENTITIES_SQL = ENTITY_PROFILE_SQL
+ENTITY_LAGS_SQL = with_labelled(", " + ENTITY_CTES + " SELECT row_id, entity_value AS card_no, gap_hours, amount_ratio "
+                                "FROM egaps WHERE entity_type = 'card_no'")
+TOP_ENTITIES_SQL = with_labelled(
+    ", " + ENTITY_CTES + " SELECT entity_type, CAST(rk AS INTEGER) AS rank, entity_value, txn_count, fraud_count, fraud_rate FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY entity_type ORDER BY fraud_count DESC, entity_value) AS rk FROM estats_b) WHERE rk <= 20")
+ENTITY_ANOMALIES_SQL = with_labelled(
+    ", " + ENTITY_CTES + ", ea AS (SELECT *, concat_ws('; ', CASE WHEN fraud_rate >= 0.05 AND fraud_count >= 1 THEN 'high_fraud_rate' END, "
+    "CASE WHEN txn_count >= 20 THEN 'high_frequency' END, CASE WHEN mean_gap_hours < 1 THEN 'short_interval' END, "
+    "CASE WHEN province_count >= 5 THEN 'many_provinces' END, CASE WHEN device_count >= 5 THEN 'many_devices' END) AS reasons "
+    "FROM eprofile) SELECT entity_type, entity_value, txn_count, fraud_count, fraud_rate, reasons FROM ea WHERE reasons <> ''")
+DATASET_OVERVIEW_SQL = with_labelled(
+    "SELECT count(*) AS rows, CAST(count(DISTINCT card_no) AS BIGINT) AS cards, CAST(count(DISTINCT merchant_id) AS BIGINT) AS merchants, "
+    "CAST(count(DISTINCT device_id) AS BIGINT) AS devices, CAST(count(DISTINCT province) AS BIGINT) AS provinces, "
+    + cnt("fraud_label = 1") + " AS frauds, coalesce(CAST(count_if(fraud_label = 1) AS DOUBLE) / nullif(count(*), 0), 0.0) "
+    "AS fraud_rate FROM labelled")
+COMPARE_OVERALL_SQL = with_labelled(", " + COMPARE_CTES + ", " + _OVERALL + " SELECT * FROM overall")
+COMPARE_DIMENSIONS_SQL = with_labelled(", " + COMPARE_CTES + ", " + _DIFFS + " SELECT * FROM diffs")
+TOP_MOVERS_SQL = with_labelled(", " + COMPARE_CTES + ", " + _DIFFS + ", " + _MOVERS + " SELECT * FROM top_movers")
+DRIFT_ALERTS_SQL = with_labelled(
+    ", " + COMPARE_CTES + ", " + _OVERALL + ", " + _DIFFS + ", " + _MOVERS + " SELECT 'overall' AS scope, CAST(NULL AS VARCHAR) AS value, "
+    "CASE WHEN abs(diff) < 0.1 THEN 'green' WHEN abs(diff) < 0.5 THEN 'amber' ELSE 'red' END AS level, "
+    "CASE WHEN diff > 0.3 THEN 'rising' WHEN diff < -0.3 THEN 'falling' ELSE 'stable' END AS trend, diff AS rate_change_pp, "
+    "CAST(NULL AS BIGINT) AS fraud_diff FROM overall WHERE metric = 'fraud_rate_pct' UNION ALL SELECT dimension, value, NULL, NULL, "
+    "rate_diff, fraud_diff FROM top_movers WHERE direction = 'rising' AND rank = 1 AND fraud_diff >= 3")
+COMPARE_BATCHES_SQL = DRIFT_ALERTS_SQL
+GATE_RATE_RANGE_SQL = with_labelled(
+    "SELECT 'rate_range' AS gate, CASE WHEN r IS NULL THEN 'SKIP' WHEN r BETWEEN 0.0005 AND 0.15 THEN 'PASS' ELSE 'WARN' END AS status, "
+    "CASE WHEN r IS NULL OR r BETWEEN 0.0005 AND 0.15 THEN 'none' ELSE 'minor' END AS severity, r AS observed FROM "
+    "(SELECT CAST(count_if(fraud_label = 1) AS DOUBLE) / nullif(count(*), 0) AS r FROM labelled)")
+GATE_RATE_VOLATILITY_SQL = with_labelled(
+    ", cur AS (SELECT count(*) AS rows, CAST(count_if(fraud_label = 1) AS DOUBLE) * 100.0 / nullif(count(*), 0) AS c FROM labelled), "
+    "h AS (SELECT *, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS n FROM batch_runs WHERE task_name = 'daily_card_risk'), "
+    "p AS (SELECT CAST(fraud_rows AS DOUBLE) * 100.0 / total_rows AS p FROM h WHERE n <= 10 AND total_rows > 0 ORDER BY n LIMIT 1), "
+    "j AS (SELECT cur.rows, cur.c, p.p FROM cur LEFT JOIN p ON true), g AS (SELECT *, CASE WHEN p > 0 THEN abs(c - p) / p * 100.0 END AS o FROM j) "
+    "SELECT 'rate_volatility' AS gate, CASE WHEN p IS NULL OR rows = 0 THEN 'SKIP' WHEN p = 0 AND c > 0 THEN 'WARN' "
+    "WHEN o > 50 THEN 'WARN' ELSE 'PASS' END AS status, CASE WHEN p IS NULL OR rows = 0 THEN 'none' WHEN (p = 0 AND c > 0) OR o > 50 "
+    "THEN 'major' ELSE 'none' END AS severity, c AS current_pct, p AS previous_pct, o AS observed FROM g")
+GATE_NON_EMPTY_SQL = with_labelled(
+    ", n AS (SELECT fraud_label, count(*) AS c FROM labelled GROUP BY fraud_label), t AS (SELECT CAST(coalesce(sum(floor(CAST(c AS DOUBLE) * 0.7)), 0) AS BIGINT) AS train FROM n), "
+    "a AS (SELECT count(*) AS c FROM labelled) SELECT 'non_empty_labelled' AS gate, CASE WHEN c = 0 THEN 'BLOCK' ELSE 'PASS' END AS status, "
+    "CASE WHEN c = 0 THEN 'critical' ELSE 'none' END AS severity, c AS observed FROM a UNION ALL SELECT 'non_empty_train', "
+    "CASE WHEN train = 0 THEN 'BLOCK' ELSE 'PASS' END, CASE WHEN train = 0 THEN 'major' ELSE 'none' END, train FROM t")
+MASK_CARD_SQL = f"SELECT row_id, card_no, {MASK_SQL['mask_card']('card_no')} AS masked FROM card_txns"
+MASK_NAME_SQL = f"SELECT row_id, cardholder_name, {MASK_SQL['mask_name']('cardholder_name')} AS masked FROM card_txns"
+MASK_ID_SQL = f"SELECT row_id, id_card, {MASK_SQL['mask_id']('id_card')} AS masked FROM card_txns"
+MASK_PHONE_SQL = f"SELECT row_id, phone, {MASK_SQL['mask_phone']('phone')} AS masked FROM card_txns"
+MASK_EMAIL_SQL = f"SELECT row_id, email, {MASK_SQL['mask_email']('email')} AS masked FROM card_txns"
+MASK_ADDRESS_SQL = f"SELECT row_id, address, {MASK_SQL['mask_address']('address')} AS masked FROM card_txns"
+HASH_COLUMN_SQL = "SELECT row_id, device_id, substr(sha256(device_id), 1, 16) AS hashed FROM card_txns"
+MASK_TABLE_SQL = ("SELECT row_id, " + ", ".join(f"{MASK_SQL[f](c)} AS {c}" for c, f in (
+    ("card_no", "mask_card"), ("cardholder_name", "mask_name"), ("id_card", "mask_id"), ("phone", "mask_phone"),
+    ("email", "mask_email"), ("address", "mask_address"))) + ", substr(sha256(device_id), 1, 16) AS device_id, "
+    "substr(sha256(ip), 1, 16) AS ip, '[REDACTED]' AS auth_code, txn_id FROM card_txns")
+MASK_SUMMARY_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + " SELECT split, count(*) AS rows, 8 AS columns_treated, CAST(sum(" + " + ".join(
+       f"CAST(({c}) IS DISTINCT FROM ({MASK_SQL[f](c)}) AS BIGINT)" for c, f in (
+           ("card_no", "mask_card"), ("cardholder_name", "mask_name"), ("id_card", "mask_id"), ("phone", "mask_phone"),
+           ("email", "mask_email"), ("address", "mask_address")))
+    + " + CAST(device_id IS DISTINCT FROM substr(sha256(device_id), 1, 16) AS BIGINT)"
+    " + CAST(ip IS DISTINCT FROM substr(sha256(ip), 1, 16) AS BIGINT)) AS BIGINT) AS cells_changed FROM dsplit GROUP BY split ORDER BY split")
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL stating its result."""
+    return {
+        "dedup_first": DEDUP_FIRST_SQL,
+        "parse_time": PARSE_TIME_SQL,
+        "parse_amount": PARSE_AMOUNT_SQL,
+        "drop_invalid": DROP_INVALID_SQL,
+        "trim_strings": TRIM_STRINGS_SQL,
+        "normalize_currency": NORMALIZE_CURRENCY_SQL,
+        "normalize_txn_type": NORMALIZE_TXN_TYPE_SQL,
+        "clean_transactions": CLEAN_TRANSACTIONS_SQL,
+        "clean_summary": CLEAN_SUMMARY_SQL,
+        "chargeback_verdict": CHARGEBACK_VERDICT_SQL,
+        "manual_verdict": MANUAL_VERDICT_SQL,
+        "rule_verdict": RULE_VERDICT_SQL,
+        "join_chargebacks": JOIN_CHARGEBACKS_SQL,
+        "blacklist_hit": BLACKLIST_HIT_SQL,
+        "resolve_labels": RESOLVE_LABELS_SQL,
+        "label_transactions": LABEL_TRANSACTIONS_SQL,
+        "label_summary": LABEL_SUMMARY_SQL,
+        "label_source_counts": LABEL_SOURCE_COUNTS_SQL,
+        "channel_fraud_slice": CHANNEL_FRAUD_SLICE_SQL,
+        "fraud_metrics": FRAUD_METRICS_SQL,
+        "class_imbalance": CLASS_IMBALANCE_SQL,
+        "field_coverage": FIELD_COVERAGE_SQL,
+        "monthly_trend": MONTHLY_TREND_SQL,
+        "daily_trend": DAILY_TREND_SQL,
+        "weekday_trend": WEEKDAY_TREND_SQL,
+        "dimension_summary": DIMENSION_SUMMARY_SQL,
+        "risk_hotspots": RISK_HOTSPOTS_SQL,
+        "trend_alert": TREND_ALERT_SQL,
+        "split_by_date": SPLIT_BY_DATE_SQL,
+        "leak_report": LEAK_REPORT_SQL,
+        "fix_leak": FIX_LEAK_SQL,
+        "split_summary": SPLIT_SUMMARY_SQL,
+        "split_comparison": SPLIT_COMPARISON_SQL,
+        "filter_export_rows": FILTER_EXPORT_ROWS_SQL,
+        "submission_table": SUBMISSION_TABLE_SQL,
+        "shape_columns": SHAPE_COLUMNS_SQL,
+        "drop_null_rows": DROP_NULL_ROWS_SQL,
+        "drop_sparse_columns": DROP_SPARSE_COLUMNS_SQL,
+        "distinct_rows": DISTINCT_ROWS_SQL,
+        "union_sources": UNION_SOURCES_SQL,
+        "import_chargebacks": IMPORT_CHARGEBACKS_SQL,
+        "import_blacklist": IMPORT_BLACKLIST_SQL,
+        "entity_stats": ENTITY_STATS_SQL,
+        "entity_velocity": ENTITY_VELOCITY_SQL,
+        "entity_profile": ENTITY_PROFILE_SQL,
+        "profile_entities": PROFILE_ENTITIES_SQL,
+        "entity_lags": ENTITY_LAGS_SQL,
+        "top_entities": TOP_ENTITIES_SQL,
+        "entity_anomalies": ENTITY_ANOMALIES_SQL,
+        "dataset_overview": DATASET_OVERVIEW_SQL,
+        "compare_overall": COMPARE_OVERALL_SQL,
+        "compare_dimensions": COMPARE_DIMENSIONS_SQL,
+        "top_movers": TOP_MOVERS_SQL,
+        "drift_alerts": DRIFT_ALERTS_SQL,
+        "compare_batches": COMPARE_BATCHES_SQL,
+        "gate_rate_range": GATE_RATE_RANGE_SQL,
+        "gate_rate_volatility": GATE_RATE_VOLATILITY_SQL,
+        "gate_non_empty": GATE_NON_EMPTY_SQL,
+        "mask_card": MASK_CARD_SQL,
+        "mask_name": MASK_NAME_SQL,
+        "mask_id": MASK_ID_SQL,
+        "mask_phone": MASK_PHONE_SQL,
+        "mask_email": MASK_EMAIL_SQL,
+        "mask_address": MASK_ADDRESS_SQL,
+        "hash_column": HASH_COLUMN_SQL,
+        "mask_table": MASK_TABLE_SQL,
+        "mask_summary": MASK_SUMMARY_SQL,
+    }
