@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bounded_by: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so its cost is bounded
     even when the side turns out to be large; a large side is returned
-    unchanged and joins by shuffle (with AQE skew handling).
+    unchanged and joins by shuffle (with AQE skew handling). When ``df`` is
+    an aggregate or a filter of a raw table that has at least as many rows,
+    pass that table as ``bounded_by``: its rows are counted instead, which
+    reads only the first rows of each input split and never runs the
+    aggregation twice.
     """
     if max_rows <= 0:
         return df, False
-    n = df.limit(max_rows + 1).count()
+    n = (bounded_by if bounded_by is not None else df).limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False

@@ -36,7 +36,7 @@ def join_chargebacks(txns: DataFrame, chargebacks: DataFrame, key: str = "txn_id
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each transaction with the last non-NULL chargeback verdict for its exact id, or NULL."""
     last = last_chargeback_verdict(chargebacks, key, order_by).withColumnRenamed(key, "__cb_key")
-    side, _ = broadcast_if_small(last, max_broadcast_rows)
+    side, _ = broadcast_if_small(last, max_broadcast_rows, bounded_by=chargebacks)
     return txns.join(side, F.col(key) == F.col("__cb_key"), "left").drop("__cb_key")
 
 
@@ -60,7 +60,7 @@ def blacklist_hit(txns: DataFrame, blacklist: DataFrame, targets: dict[str, str]
     if not present:
         return txns.withColumn(hit_column, F.lit(False))
     entries = blacklist_entries(blacklist, present)
-    side, small = broadcast_if_small(entries, max_broadcast_rows)
+    side, small = broadcast_if_small(entries, max_broadcast_rows, bounded_by=blacklist)
     if small:
         out = txns
         flags = []
