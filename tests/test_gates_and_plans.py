@@ -94,3 +94,21 @@ def test_broadcast_check_counts_the_bounding_table(spark):
     assert not broadcast_if_small(agg, 5, bounded_by=raw)[1]
     assert broadcast_if_small(agg, 10, bounded_by=raw)[1]
     assert not broadcast_if_small(agg, 0)[1]
+
+
+def test_run_history_adds_up_batches_and_compares_with_the_last_non_empty_run(spark):
+    import datetime as dt
+
+    def d(day):
+        return dt.datetime(2024, 1, day)
+
+    # Made-up ledger rows: run r2 is empty, run r4 belongs to another task.
+    rows = [("r1", "t", d(1), "B1", 100, 10, 1, 89, 10.0), ("r1", "t", d(1), "B2", 100, 0, 0, 100, 0.0),
+            ("r2", "t", d(2), "B1", 0, 0, 0, 0, None), ("r3", "t", d(3), "B1", 50, 10, 0, 40, 20.0),
+            ("r4", "u", d(4), "B1", 10, 1, 0, 9, 10.0)]
+    ledger = spark.createDataFrame(rows, "run_id string, task_name string, started_at timestamp_ntz, batch_id string, "
+                                         "total_rows bigint, fraud_rows bigint, suspicious_rows bigint, genuine_rows bigint, "
+                                         "fraud_rate_pct double")
+    got = [(r.run_id, r.batches, r.total_rows, r.fraud_rows, r.fraud_rate_pct, r.rate_change_pp)
+           for r in gates.run_history(ledger, 3).collect()]
+    assert got == [("r4", 1, 10, 1, 10.0, None), ("r3", 1, 50, 10, 20.0, 15.0), ("r2", 1, 0, 0, None, None)]
