@@ -115,39 +115,35 @@ def _class_values(df: DataFrame, features: list[str]) -> DataFrame:
             .select("__label", "__u.__i", "__u.feature", "__u.v").where(F.col("v").isNotNull()))
 
 
-def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "v", buckets: int = 256,
+def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "v", band: float = 0.01,
                   accuracy: int = 10000) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count).
 
-    No task holds all values of a group. Values are counted per distinct
-    value; an approximate quantile sketch per group cuts each group's value
-    range into ``buckets`` ordered buckets; bucket sizes and their running
-    totals (a table of groups x buckets rows) show which bucket holds each
-    middle rank; only the distinct values of those buckets are then ranked
-    exactly. The sketch only steers the search, so the result is exact.
+    No task needs all values of a group. A quantile sketch gives each group a
+    narrow value band around its median (ranks 0.5 +- ``band``); exact counts
+    check that the middle ranks fall inside the band, and only the distinct
+    values inside it are ranked, after the count of values below it. A group
+    whose band misses a middle rank is ranked over all its values, so the
+    result is exact either way.
     """
     v = F.col(value_col)
     counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    # One row per group with buckets - 1 sorted cut points: at most a few groups here, so the table is small.
-    bounds = values.groupBy(*group_cols).agg(F.percentile_approx(value_col, cuts, accuracy).alias("__cuts"))
-    placed = counts.join(F.broadcast(bounds), group_cols).select(
-        *group_cols, value_col, "__c", F.size(F.filter("__cuts", lambda x: x < v)).alias("__b"))
-    per_bucket = placed.groupBy(*group_cols, "__b").agg(F.sum("__c").alias("__bc"))
-    run = Window.partitionBy(*group_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.select(*group_cols, "__b", "__bc", (F.sum("__bc").over(run) - F.col("__bc")).alias("__start"),
-                                   F.sum("__bc").over(Window.partitionBy(*group_cols)).alias("__n"))
+    # One row per group with two cut points: a handful of groups, so the table is small.
+    bands = values.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("__q"))
+    j = counts.join(F.broadcast(bands), group_cols).select(
+        *group_cols, value_col, "__c", F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi"))
+    inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
+    stats = j.groupBy(*group_cols).agg(F.sum("__c").alias("__n"), F.sum(F.when(v < F.col("__lo"), F.col("__c"))
+                                                                      .otherwise(0)).alias("__below"),
+                                       F.sum(F.when(inside, F.col("__c")).otherwise(0)).alias("__inside"))
     k1, k2 = F.floor((F.col("__n") - 1) / 2), F.ceil((F.col("__n") - 1) / 2)
-
-    def holds(k: Column) -> Column:
-        return (F.col("__start") <= k) & (k < F.col("__start") + F.col("__bc"))
-
-    targets = per_bucket.where(holds(k1) | holds(k2)).select(*group_cols, "__b", "__start", "__n")
-    near = placed.join(F.broadcast(targets), [*group_cols, "__b"])
-    within = Window.partitionBy(*group_cols, "__b").orderBy(value_col).rowsBetween(Window.unboundedPreceding,
-                                                                                  Window.currentRow)
-    ranked = near.select(*group_cols, value_col, "__n", (F.col("__start") + F.sum("__c").over(within)).alias("__upto"),
-                         F.col("__c"))
+    ok = (F.col("__below") <= k1) & (k2 < F.col("__below") + F.col("__inside"))
+    stats = stats.select(*group_cols, "__n", F.when(ok, F.col("__below")).otherwise(0).alias("__offset"), ok.alias("__ok"))
+    near = j.join(F.broadcast(stats), group_cols).where(~F.col("__ok") | inside)
+    run = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near.select(*group_cols, value_col, "__n", "__c",
+                         (F.col("__offset") + F.sum("__c").over(run)).alias("__upto"))
     before = F.col("__upto") - F.col("__c")
     lo = F.when((before <= k1) & (k1 < F.col("__upto")), v)
     hi = F.when((before <= k2) & (k2 < F.col("__upto")), v)

@@ -157,7 +157,7 @@ def test_mask_summary_counts_cells(spark):
     assert mask_table(df).first().id_card == "12"
 
 
-def test_exact_median_is_exact_whatever_the_bucketing(spark):
+def test_exact_median_is_exact_whatever_the_band(spark):
     import random
     rng = random.Random(7)
     rows = []
@@ -166,6 +166,7 @@ def test_exact_median_is_exact_whatever_the_bucketing(spark):
     rows += [("e", 42.0)] * 9
     df = spark.createDataFrame(rows, "g string, v double")
     want = pd.DataFrame(rows, columns=["g", "v"]).groupby("g").v.median().to_dict()
-    for buckets in (2, 3, 16):
-        got = {r["g"]: r["median"] for r in report.exact_medians(df, ["g"], buckets=buckets).collect()}
+    # A zero-width band usually misses a middle rank and takes the whole-group path; wider bands do not.
+    for band in (0.0, 0.01, 0.25, 0.5):
+        got = {r["g"]: r["median"] for r in report.exact_medians(df, ["g"], band=band).collect()}
         assert got == want
