@@ -101,7 +101,7 @@ def decontaminate(documents: DataFrame, items: DataFrame, action: str = "drop",
         raise ValueError(f"action must be 'drop' or 'remove', not {action!r}")
     hit = find_items(documents, items, id_col, text_col, item_id_col, item_text_col, size).where("n_hit > 0") \
         .select(F.col(id_col).alias("_hit_id"), F.col("text_hash").alias("_hit_text"), F.col("spans").alias("_spans"))
-    same = F.col(id_col).eqNullSafe(F.col("_hit_id")) & (F.xxhash64(text_col) == F.col("_hit_text"))
+    same = documents[id_col].eqNullSafe(hit["_hit_id"]) & (F.xxhash64(documents[text_col]) == hit["_hit_text"])
     if action == "drop":
         return documents.join(hit, same, "left_anti")
     one_each = hit.dropDuplicates(["_hit_id", "_hit_text"])

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components, settled
@@ -174,7 +174,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     document has that id). Null, empty and blank texts have no shingles and no
     links. Rows that repeat an id are told apart by their texts; rows without an
     id take part, and a group of only such rows has no component id. Other
-    columns are not looked at.
+    columns are not looked at. ``text_key`` and ``group_key`` tell texts and
+    groups apart; a text without shingles has no group key.
     """
     signed = settled(_signatures(documents, id_col, text_col))
     classes = settled(signed.where("set_key is not null").groupBy("set_key").agg(
@@ -185,8 +186,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     found = classes.join(linked, classes["set_key"] == linked["node"], "left") \
         .select("set_key", F.coalesce("component", "set_key").alias("component"), "least_id")
     least = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_class = found.join(least, "component").select("set_key", "component_id")
+    of_class = found.join(least, "component").select("set_key", "component_id", F.col("component").alias("group_key"))
     component_id = F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return signed.select("id", "n_shingles", "set_key").join(of_class, "set_key", "left") \
-        .select(F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id")) \
-        .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
+    return signed.select("id", "n_shingles", "set_key", "text_key").join(of_class, "set_key", "left") \
+        .select(F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id"),
+                F.coalesce(F.col("id") == component_id, F.lit(False)).alias("kept"), "text_key", "group_key")
+
+
+def keep_first(documents: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group that ``near_duplicates`` found in these documents: that of the smallest id.
+
+    Texts without shingles are no duplicates and all stay. Columns stay as they are.
+    """
+    named = groups.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), "group_key")
+    first = named.where("group_key is not null").groupBy("group_key") \
+        .agg(F.min(F.struct(F.col("_id").isNull().alias("without"), "_id", "_key")).alias("first")).select("first.*")
+    key = F.xxhash64(documents[text_col])
+    chosen = documents.join(first, documents[id_col].eqNullSafe(first["_id"]) & (key == first["_key"]), "left_semi") \
+        .withColumn("_row", F.row_number().over(Window.partitionBy(F.col(id_col), key).orderBy(key)))
+    blank = F.coalesce(F.trim(F.translate(F.col(text_col), "\t\n\x0b\f\r", "     ")), F.lit("")) == ""
+    return chosen.where("_row = 1").drop("_row").unionByName(documents.where(blank))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, fingerprints, language, license_scan, main_text, near_duplicates, packing, toxicity
+from riskframe.llm import (decontamination, fingerprints, language, license_scan, main_text, near_duplicates, packing,
+                           pseudo_likelihood, quality, toxicity)
 from riskframe.sources.tables import read_table
 
 #: From this probability on a document counts as toxic: missing one costs more than looking at two clean ones.
@@ -65,7 +66,8 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents")) \
+        .drop("text_key", "group_key")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +92,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where(_fold("doc_id", 3) != 1))
     return language.identify_language(documents.drop("lang"), model).select(
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are labelled as good ones, with their languages."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    return read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it lies where that of trusted documents does."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(documents, trusted_documents(spark, data_dir)).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a network trained on all of them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudo_likelihood.score_pseudo_likelihood(documents, pseudo_likelihood.fit_window_model(documents)).drop("text")
