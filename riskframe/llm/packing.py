@@ -11,47 +11,108 @@ sequences, so nothing is shuffled and a lost task is simply run again.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from riskframe.llm.text_hashes import in_blocks
+
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
 SMALLEST_CUT = 64
-#: Words whose token ids a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+#: Words whose token ids a worker process remembers at a time.
+REMEMBERED_WORDS = 500_000
+_MARKS = ".,;:!?"
+_ODD_SPACE = "\x1c\x1d\x1e\x1f"
 #: Sequences that one task may number: more than it can fill from a partition of 16 TB.
 _NUMBERS_PER_TASK = 1 << 33
 _SCHEMA = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_bytes binary"
 
 
 class WordTokens:
-    """Token ids of texts, for vocabularies that drop white space: words between it are encoded once and remembered."""
+    """Token ids of texts, for vocabularies of word pieces that drop white space and mark the end of each word.
+
+    Words between white space are encoded once and remembered. New ones that
+    are all letters, apart from marks at their end, are encoded many at a time
+    and told apart by their last pieces.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[i for piece, i in self._tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of one text."""
-        if any(separator in text for separator in "\x1c\x1d\x1e\x1f"):  # split() takes them for white space
-            return self._encode([text])[0]
-        words = text.split()
-        new = list({word for word in words if word not in self._known})
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        groups = [words[i: i + 200] for i in range(0, len(words), 200)]
+        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups]), strict=True):
+            stops = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+            if len(stops) == len(group):
+                data, start = ids.tobytes(), 0
+                for stop in stops:
+                    yield data[4 * start: 4 * stop]
+                    start = stop
+            else:  # some letters become several words in lower case
+                yield from (own.tobytes() for own in self._encode(group))
+
+    def _encode_ascii(self, words: list[str]) -> Iterator[bytes]:
+        """Words of ASCII letters go straight to the model: there is nothing left to split or to map."""
+        model = self._tokenizer.model
+        for word in self._tokenizer.normalizer.normalize_str(" ".join(words)).split():
+            yield array("I", [piece.id for piece in model.tokenize(word)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        letters, others, marked = set(), set(), []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            if not stem.isalpha():
+                others.add(word)
+            elif len(stem) == len(word):
+                letters.add(word)
+            else:
+                marked.append((word, stem))
+                letters.add(stem)
+                others.add(word[len(stem):])
+        known = self._known
+        letters = letters.difference(known)
+        for group, encode in (([w for w in letters if w.isascii()], self._encode_ascii),
+                              ([w for w in letters if not w.isascii()], self._encode_letters)):
+            known.update(zip(group, encode(group), strict=True))
+        others = list(others.difference(known))
+        known.update(zip(others, (ids.tobytes() for ids in self._encode(others)), strict=True))
+        for word, stem in marked:
+            known[word] = known[stem] + known[word[len(stem):]]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
+        split = [text.split() for text in texts]
+        new = {word for words in split for word in words}.difference(self._known)
         if new:
             if len(self._known) > REMEMBERED_WORDS:
                 self._known.clear()
-                new = list(set(words))
-            self._known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([self._known[word] for word in words])
+                new = {word for words in split for word in words}
+            self._learn(new)
+        found = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        for i, text in enumerate(texts):
+            if any(space in text for space in _ODD_SPACE):  # white space to split(), but not to the vocabulary
+                found[i] = self._encode([text])[0].tobytes()
+        return found
+
+
+@cache
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One encoder for all tasks that a worker process runs, with the words it remembers."""
+    return WordTokens(tokenizer_file)
 
 
 def cut_lengths(total: int, capacity: int, smallest: int) -> list[int]:
@@ -123,19 +184,22 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_col: str =
     """
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        tokens = word_tokens(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         bins = _Bins(TaskContext.get().partitionId() * _NUMBERS_PER_TASK, capacity)
         end = np.array([end_id], "<u4").tobytes()
         names = [id_col, "start", "length", "doc_tokens", "sequence_id", "offset", "token_bytes"]
         rows: list[tuple] = []
         for batch in batches:
-            for key, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text"], strict=True):
-                ids = tokens.ids(text or "") + end
-                start, total = 0, len(ids) // 4
-                for length in cut_lengths(total, capacity, smallest_cut):
-                    rows += bins.add((key, start, total, ids[4 * start: 4 * (start + length)]))
-                    start += length
-                if len(rows) > 20_000:
+            keys = batch["id"].astype(object).where(batch["id"].notna(), None).tolist()
+            texts = [text or "" for text in batch["text"]]
+            for first, last in in_blocks(texts):
+                for key, ids in zip(keys[first:last], tokens.ids(texts[first:last]), strict=True):
+                    ids += end
+                    start, total = 0, len(ids) // 4
+                    for length in cut_lengths(total, capacity, smallest_cut):
+                        rows += bins.add((key, start, total, ids[4 * start: 4 * (start + length)]))
+                        start += length
+                if len(rows) > 5000:
                     yield pd.DataFrame(rows, columns=names)
                     rows = []
         yield pd.DataFrame(rows + list(bins.close()), columns=names)
