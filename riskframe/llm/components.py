@@ -28,8 +28,8 @@ def connected_components(links: DataFrame, max_steps: int = 50) -> DataFrame:
     path. The smallest node of a component has itself as its component.
     """
     one, other = links.columns
-    stars = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("low")) \
-        .where("node > low").distinct()
+    stars = settled(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("low"))
+                    .where("node > low").distinct())
     before = None
     for _ in range(max_steps):
         both = stars.union(stars.select("low", "node"))
