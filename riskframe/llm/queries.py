@@ -74,7 +74,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labelled documents of three folds of four."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold("doc_id", 4) != 2)
-    model = toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
@@ -94,16 +94,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that are labelled as good ones, with their languages."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents that are labelled as good ones."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, and whether it lies where that of trusted documents does."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return quality.judge_quality(documents, trusted_documents(spark, data_dir)).drop("text")
+    return quality.judge_quality(documents, trusted_ids(spark, data_dir)).drop("text")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

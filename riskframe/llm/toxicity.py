@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.components import settled
+
 #: Labelled rows of each class that a model is fitted on, at most, in the order of their hash.
 MAX_ROWS_PER_CLASS = 6000
 WINDOW_WORDS = 6
@@ -69,10 +71,10 @@ def _typical_words(sample: DataFrame) -> dict[int, list[str]]:
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))
     at = sample.select("label", words.alias("w")).select("label", F.posexplode("w").alias("i", "word"), "w")
-    place = F.concat_ws(" ", F.get("w", F.col("i") - 1), F.col("word"), F.get("w", F.col("i") + 1))
+    place = F.xxhash64(F.get("w", F.col("i") - 1), F.col("word"), F.get("w", F.col("i") + 1))
     parts = F.array_distinct(F.array("word", F.substring("word", 1, BEGINNING)))
-    found = at.select("label", F.explode(parts).alias("word"), place.alias("place")).distinct().groupBy("word").agg(
-        F.count(F.when(F.col("label") == 1, 1)).alias("toxic"), F.count(F.when(F.col("label") == 0, 1)).alias("ordinary"))
+    found = settled(at.select("label", F.explode(parts).alias("word"), place.alias("place")).distinct().groupBy("word").agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("toxic"), F.count(F.when(F.col("label") == 0, 1)).alias("ordinary")))
     totals = found.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).first()
     ratio = F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - float(
         np.log(((totals["toxic"] or 0) + 0.5) / ((totals["ordinary"] or 0) + 0.5)))
@@ -98,21 +100,24 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray, row_weights: np.ndarr
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 max_rows_per_class: int = MAX_ROWS_PER_CLASS) -> ToxicityModel:
-    """Learn the dictionaries and the calibration from texts labelled 1 (toxic) or 0.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", max_rows_per_class: int = MAX_ROWS_PER_CLASS) -> ToxicityModel:
+    """Learn the dictionaries and the calibration from documents labelled 1 (toxic) or 0.
 
-    Rows without a text or a label are left out, and repeated texts count once.
-    Of each class at most ``max_rows_per_class`` rows are used; their weights
-    restore the classes' true shares. Without labelled rows every text scores
-    0.5; without toxic ones, or ordinary ones, all texts score near that class.
+    ``labels`` has the ids and labels. Of each class at most
+    ``max_rows_per_class`` documents are used, in the order of their ids' hash;
+    their weights restore the classes' true shares. Rows without an id, a text
+    or a label are left out, repeated texts count once, and an id with several
+    labels counts as toxic. Without labelled texts every text scores 0.5.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
-        .where("text is not null and label in (0, 1)").dropDuplicates(["text", "label"])
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
+        .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     order = F.xxhash64("text")
-    sample = rows.where("label = 1").orderBy(order).limit(max_rows_per_class) \
-        .union(rows.where("label = 0").orderBy(order).limit(max_rows_per_class)).persist()
+    chosen = known.where("label = 1").orderBy(F.xxhash64("id")).limit(max_rows_per_class) \
+        .union(known.where("label = 0").orderBy(F.xxhash64("id")).limit(max_rows_per_class))
+    sample = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null") \
+        .join(F.broadcast(chosen), "id").dropDuplicates(["text", "label"]).select("text", "label").persist()
     try:
         words = _typical_words(sample)
         start = F.pmod(order, F.greatest(F.length("text") - 100, F.lit(1))) + 1
