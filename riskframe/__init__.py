@@ -13,7 +13,6 @@ Layout:
 * ``riskframe.sources`` -- readers and writers for uploads and deliverables.
 * ``riskframe.plans`` -- whole jobs that read a folder of raw tables and chain
   the operators; each is a function of ``(spark, data_dir)``.
-* ``riskframe.streaming`` -- incremental processing of uploads as they land.
 """
 
 __version__ = "0.1.0"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from riskframe.functions.verdicts import (
     FRAUD, GENUINE, HIGH_RISK_RULES, SUSPICIOUS, UNKNOWN, chargeback_verdict, manual_verdict, rule_verdict,
 )
-from riskframe.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Blacklist entity types (lower-cased, untrimmed) and the transaction column each is matched against.
 BLACKLIST_TARGETS = {"card": "card_no", "phone": "phone", "id_card": "id_card", "merchant": "merchant_id"}
@@ -32,12 +31,10 @@ def last_chargeback_verdict(chargebacks: DataFrame, key: str = "txn_id", order_b
     return v.groupBy(key).agg(F.max_by("verdict", order_by).cast("int").alias("chargeback_verdict"))
 
 
-def join_chargebacks(txns: DataFrame, chargebacks: DataFrame, key: str = "txn_id", order_by: str = "row_id",
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_chargebacks(txns: DataFrame, chargebacks: DataFrame, key: str = "txn_id", order_by: str = "row_id") -> DataFrame:
     """Each transaction with the last non-NULL chargeback verdict for its exact id, or NULL."""
     last = last_chargeback_verdict(chargebacks, key, order_by).withColumnRenamed(key, "__cb_key")
-    side, _ = broadcast_if_small(last, max_broadcast_rows, bounded_by=chargebacks)
-    return txns.join(side, F.col(key) == F.col("__cb_key"), "left").drop("__cb_key")
+    return txns.join(last, F.col(key) == F.col("__cb_key"), "left").drop("__cb_key")
 
 
 def blacklist_entries(blacklist: DataFrame, targets: dict[str, str] = BLACKLIST_TARGETS) -> DataFrame:
@@ -49,7 +46,6 @@ def blacklist_entries(blacklist: DataFrame, targets: dict[str, str] = BLACKLIST_
 
 
 def blacklist_hit(txns: DataFrame, blacklist: DataFrame, targets: dict[str, str] = BLACKLIST_TARGETS,
-                  row_key: str = "row_id", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                   hit_column: str = "blacklist_hit") -> DataFrame:
     """Add ``hit_column``: true when the card, phone, id card or merchant of the row is listed.
 
@@ -60,35 +56,25 @@ def blacklist_hit(txns: DataFrame, blacklist: DataFrame, targets: dict[str, str]
     if not present:
         return txns.withColumn(hit_column, F.lit(False))
     entries = blacklist_entries(blacklist, present)
-    side, small = broadcast_if_small(entries, max_broadcast_rows, bounded_by=blacklist)
-    if small:
-        out = txns
-        flags = []
-        for t, c in present.items():
-            one = side.where(F.col("entity_type") == t).select(
-                F.col("entity_value").alias(f"__bl_{t}"), F.lit(True).alias(f"__hit_{t}"))
-            out = out.join(one, F.col(c) == F.col(f"__bl_{t}"), "left").drop(f"__bl_{t}")
-            flags.append(F.coalesce(F.col(f"__hit_{t}"), F.lit(False)))
-        hit = flags[0]
-        for f in flags[1:]:
-            hit = hit | f
-        return out.withColumn(hit_column, hit).drop(*[f"__hit_{t}" for t in present])
-    # Large blacklist: one shuffle of narrow (row, type, value) keys, then one join back by row key.
-    keys = txns.select(F.col(row_key), F.explode(F.array(*[
-        F.struct(F.lit(t).alias("entity_type"), F.col(c).alias("entity_value")) for t, c in present.items()
-    ])).alias("k")).select(row_key, "k.entity_type", "k.entity_value").where(F.col("entity_value").isNotNull())
-    hits = keys.join(entries, ["entity_type", "entity_value"], "left_semi").select(F.col(row_key).alias("__hit_key")).distinct()
-    out = txns.join(hits, F.col(row_key) == F.col("__hit_key"), "left")
-    return out.withColumn(hit_column, F.col("__hit_key").isNotNull()).drop("__hit_key")
+    out = txns
+    flags = []
+    for t, c in present.items():
+        one = entries.where(F.col("entity_type") == t).select(
+            F.col("entity_value").alias(f"__bl_{t}"), F.lit(True).alias(f"__hit_{t}"))
+        out = out.join(one, F.col(c) == F.col(f"__bl_{t}"), "left").drop(f"__bl_{t}")
+        flags.append(F.coalesce(F.col(f"__hit_{t}"), F.lit(False)))
+    hit = flags[0]
+    for f in flags[1:]:
+        hit = hit | f
+    return out.withColumn(hit_column, hit).drop(*[f"__hit_{t}" for t in present])
 
 
 def add_evidence(txns: DataFrame, chargebacks: DataFrame | None, blacklist: DataFrame | None,
-                 high_risk_rules: tuple[str, ...] = HIGH_RISK_RULES,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 high_risk_rules: tuple[str, ...] = HIGH_RISK_RULES) -> DataFrame:
     """The four evidence columns; an absent input or column gives NULL (false for the blacklist)."""
     out = txns
     if chargebacks is not None and "txn_id" in txns.columns:
-        out = join_chargebacks(out, chargebacks, max_broadcast_rows=max_broadcast_rows)
+        out = join_chargebacks(out, chargebacks)
     else:
         out = out.withColumn("chargeback_verdict", F.lit(None).cast("int"))
     out = out.withColumn("manual_verdict", manual_verdict(F.col("manual_result")) if "manual_result" in txns.columns
@@ -96,7 +82,7 @@ def add_evidence(txns: DataFrame, chargebacks: DataFrame | None, blacklist: Data
     out = out.withColumn("rule_verdict", rule_verdict(F.col("rule_hit"), high_risk_rules) if "rule_hit" in txns.columns
                          else F.lit(None).cast("int"))
     if blacklist is not None:
-        out = blacklist_hit(out, blacklist, max_broadcast_rows=max_broadcast_rows)
+        out = blacklist_hit(out, blacklist)
     else:
         out = out.withColumn("blacklist_hit", F.lit(False))
     return out
@@ -120,10 +106,9 @@ def resolve_labels(df: DataFrame, blacklist_as_fraud: bool = False, default_genu
 
 def label_transactions(cleaned: DataFrame, chargebacks: DataFrame | None, blacklist: DataFrame | None,
                        high_risk_rules: tuple[str, ...] = HIGH_RISK_RULES, blacklist_as_fraud: bool = False,
-                       default_genuine: bool = True, keep_evidence: bool = False,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       default_genuine: bool = True, keep_evidence: bool = False) -> DataFrame:
     """The labelled set: every cleaned row and column plus fraud_label and label_source."""
-    ev = add_evidence(cleaned, chargebacks, blacklist, high_risk_rules, max_broadcast_rows)
+    ev = add_evidence(cleaned, chargebacks, blacklist, high_risk_rules)
     out = resolve_labels(ev, blacklist_as_fraud, default_genuine)
     return out if keep_evidence else out.drop(*EVIDENCE_COLUMNS)
 

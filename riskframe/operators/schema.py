@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.fields import BOOKKEEPING, HEADER_ALIASES, OPTIONAL_FIELDS, REQUIRED_FIELDS, standard_fields
-from riskframe.functions.text import is_missing, round_even
+from riskframe.functions.text import is_missing, ratio
 
 log = logging.getLogger(__name__)
 
@@ -170,7 +170,7 @@ def null_profile(df: DataFrame, file_column: str = "src_file") -> DataFrame:
 
 
 def _pct(num: Column, den: Column) -> Column:
-    return round_even(F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double")), 2)
+    return ratio(num * 100, den, 2)
 
 
 def field_check(df: DataFrame, kind: str, high_null_pct: float = HIGH_NULL_BATCH_PCT,

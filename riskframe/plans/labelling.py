@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.fields import TRANSACTIONS
@@ -91,8 +91,10 @@ def channel_fraud_slice(spark: SparkSession, data_dir: str) -> DataFrame:
                     "amount_sum", "fraud_rate")
 
 
-# Row ids stay below this bound; it packs (upload position, row id) into one file-order key.
-ROW_ID_SPAN = 1 << 48
+def file_order(position: int | Column, row_id: Column) -> Column:
+    """A key that orders rows by upload and then by row id, unique across uploads whatever their row ids are."""
+    upload = position if isinstance(position, Column) else F.lit(position)
+    return (upload.cast("decimal(18,0)") * F.lit(str(2**64)).cast("decimal(20,0)")).cast("decimal(38,0)") + row_id
 
 
 def import_all_transactions(spark: SparkSession, data_dir: str, force: bool = True):
@@ -101,7 +103,7 @@ def import_all_transactions(spark: SparkSession, data_dir: str, force: bool = Tr
     conformed = {}
     for pos, (name, df) in enumerate(uploads.items()):
         c = conform_columns(df, TRANSACTIONS)
-        conformed[name] = c.withColumn("_ord", F.lit(pos * ROW_ID_SPAN).cast("bigint") + F.col("row_id"))
+        conformed[name] = c.withColumn("_ord", file_order(pos, F.col("row_id")))
     return union_sources(conformed, TRANSACTIONS, force=force)
 
 

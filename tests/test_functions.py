@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.amount import parse_amount_parts
 from riskframe.functions.codes import normalize_currency, normalize_txn_type
+from riskframe.operators.mask import MaskPolicy, mask_table
 from riskframe.functions.masking import (
-    hash_column, mask_address, mask_card, mask_email, mask_function_for, mask_id, mask_name, mask_phone,
+    hash_column, mask_address, mask_card, mask_email, mask_id, mask_name, mask_phone,
 )
 from riskframe.functions.text import clean_text, is_missing, strip_text, to_number
 from riskframe.functions.timeparse import parse_time
@@ -83,8 +84,7 @@ def test_masks(spark):
     assert one_col(spark, ["DEV00000338", None], hash_column) == ["329c79d43e15f0bb", None]
 
 
-@pytest.mark.parametrize("name,expected", [("card_no", mask_card), ("cardholder_name", mask_name), ("id_card", mask_id),
-                                           ("cert_no", mask_id), ("mobile", mask_phone), ("email", mask_email),
-                                           ("address", mask_address), ("other", mask_id)])
-def test_mask_dispatch(name, expected):
-    assert mask_function_for(name) is expected
+def test_a_policy_names_the_mask_of_a_column(spark):
+    row = spark.createDataFrame([("4000001234567899", "Alex", "ABCDEFGH")], "card_no string, owner string, code string")
+    policy = MaskPolicy(mask_fields=("card_no", "owner", "code"), hash_fields=(), masks={"owner": mask_name})
+    assert tuple(mask_table(row, policy).first()) == ("400000******7899", "A**x", "AB******")

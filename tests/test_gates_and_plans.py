@@ -86,16 +86,6 @@ def test_scans_read_only_the_columns_a_report_needs(spark, small_dir):
     assert scans and not any("address" in line or "email" in line for line in scans)
 
 
-def test_broadcast_check_counts_the_bounding_table(spark):
-    from riskframe.operators.joins import broadcast_if_small
-    raw = spark.range(10)
-    agg = raw.groupBy((F.col("id") % 2).alias("k")).count()
-    assert broadcast_if_small(agg, 5)[1]
-    assert not broadcast_if_small(agg, 5, bounded_by=raw)[1]
-    assert broadcast_if_small(agg, 10, bounded_by=raw)[1]
-    assert not broadcast_if_small(agg, 0)[1]
-
-
 def test_run_history_adds_up_batches_and_compares_with_the_last_non_empty_run(spark):
     import datetime as dt
 
