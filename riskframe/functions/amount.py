@@ -40,3 +40,15 @@ def parse_amount_parts(c: Column | str) -> tuple[Column, Column]:
 def parse_amount(c: Column | str) -> Column:
     """Raw amount text as ``decimal(20,4)``; see :func:`parse_amount_parts`."""
     return parse_amount_parts(c)[0]
+
+
+def parse_amount_literally(c: Column | str) -> Column:
+    """The amount with the opposite sign of the number inside a negative form: ``-12.5`` gives 12.5, ``(12.5)`` -12.5.
+
+    For comparison with tools that read it so; text without a negative form gives the same as :func:`parse_amount`.
+    """
+    s = F.regexp_replace(col_of(c), AMOUNT_NOISE, "")
+    inner = F.when(s.rlike(r"^\(.*\)$"), F.substring(s, F.lit(2), F.length(s) - 2)).otherwise(s)
+    value = F.when(inner.rlike(NUMBER_PATTERN), inner.try_cast(AMOUNT_TYPE))
+    negative = s.startswith("-") | s.startswith("(")
+    return F.when(negative, -value).otherwise(value).cast(AMOUNT_TYPE)
