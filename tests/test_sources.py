@@ -69,6 +69,21 @@ def test_scan_mixed_uploads(spark):
     assert got == [("1", "T1", "a,b"), ("2", None, "张三"), ("3", "T3", "李四"), ("4", "T4", 'q"x'), ("5", "T5", "z")]
 
 
+def test_encoding_is_judged_by_the_whole_file(spark):
+    # Made-up uploads whose only Chinese text comes late, or at the very end.
+    base = fresh()
+    late = "a,b,c\n" + "1,2,3\n" * 20_000 + "4,5,李四\n"
+    for name, text in {"late": late, "end": "a,b,c\n1,2,张三"}.items():
+        for enc in ("gb18030", "utf-8"):
+            path = os.path.join(base, f"{name} {enc}+1%.csv")
+            with open(path, "wb") as f:
+                f.write(text.encode(enc))
+            for multi_line in (True, False):
+                got = scan_delimited(spark, [path], multi_line=multi_line)
+                assert got.count() == text.strip().count("\n")
+                assert [r.c for r in got.where("c <> '3'").collect()] == [text.strip()[-2:]]
+
+
 def test_header_passes_and_aliases():
     r = {x.original: (x.standard, x.match_pass) for x in header_renames(
         ["trans_id", " Card_No ", "order _time", "amount", "txn_amount_extra", "acquirer", "acquirer_bank"], TRANSACTIONS)}
