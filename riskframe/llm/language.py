@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import settled
 from riskframe.llm.text_hashes import mix
 
-#: Documents of each language that a model is fitted on, at most, in the order of their hash.
+#: Different texts of each language that a model is fitted on, at most, in the order of their hash.
 MAX_ROWS_PER_LANGUAGE = 2000
 STEPS = 3
 #: The longest piece, in characters; longer ones of the vocabulary are left out.
@@ -139,7 +139,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
     ``piece_file`` is a sentencepiece vocabulary; by default piece_bpe_32k.model
     in the folder that TOKENIZER_DIR names. Rows without a text or a language
     are left out. Of each language at most ``max_rows_per_language`` rows are
-    used. Without any row there are no languages, and all texts are undetermined.
+    used, repeated texts once. Without any row there are no languages, and all texts are undetermined.
     """
     hashes = vocabulary(piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")) \
@@ -147,10 +147,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
     languages = tuple(r["language"] for r in rows.select("language").distinct().orderBy("language").collect())
     if not languages:
         return LanguageModel((), hashes, np.zeros((len(hashes) + 1, 0)))
-    order = F.xxhash64("text")
-    sample = rows.where(F.col("language") == languages[0]).orderBy(order).limit(max_rows_per_language)
-    for language in languages[1:]:
-        sample = sample.union(rows.where(F.col("language") == language).orderBy(order).limit(max_rows_per_language))
+    # only hashes are sorted: texts would fill the memory of the tasks that sort them
+    hashed = rows.withColumn("_hash", F.xxhash64("text"))
+    last = {language: hashed.where(F.col("language") == language).select("_hash").distinct().orderBy("_hash")
+            .limit(max_rows_per_language).agg(F.max("_hash")).first()[0] for language in languages}
+    limits = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+    sample = hashed.where(F.col("_hash") <= limits[F.col("language")]).dropDuplicates(["language", "_hash"])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
