@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import settled
+from riskframe.operators.components import settled
 from riskframe.llm.text_hashes import mix
 
 #: Different texts of each language that a model is fitted on, at most, in the order of their hash.

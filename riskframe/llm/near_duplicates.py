@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import connected_components, settled
+from riskframe.operators.components import connected_components, settled
 from riskframe.llm.text_hashes import in_blocks, mix, shingle_sets
 
 SHINGLE_WORDS = 5

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import settled
+from riskframe.operators.components import settled
 
 #: Labelled rows of each class that a model is fitted on, at most, in the order of their hash.
 MAX_ROWS_PER_CLASS = 6000
