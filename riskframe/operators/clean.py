@@ -66,19 +66,31 @@ def dedup_first(df: DataFrame, keys: list[str] | None = None, order_by: str = "r
 
 
 def type_time_and_amount(df: DataFrame, time_col: str = "txn_time", amount_col: str = "txn_amount") -> DataFrame:
-    """Replace raw time and amount text with typed values and add a ``__reformatted`` flag."""
-    amount, reformatted = parse_amount_parts(_q(amount_col))
-    return df.withColumns({time_col: parse_time(_q(time_col)), amount_col: amount, "__reformatted": reformatted})
+    """Replace raw time and amount text, where present, with typed values and add a ``__reformatted`` flag."""
+    typed = {"__reformatted": F.lit(False)}
+    if time_col in df.columns:
+        typed[time_col] = parse_time(_q(time_col))
+    if amount_col in df.columns:
+        typed[amount_col], typed["__reformatted"] = parse_amount_parts(_q(amount_col))
+    return df.withColumns(typed)
+
+
+def _valid(df: DataFrame, column: str) -> Column:
+    """Whether a typed cell holds a value; a column that the table lacks makes no row invalid."""
+    return _q(column).isNotNull() if column in df.columns else F.lit(True)
 
 
 def drop_invalid(df: DataFrame, keep_invalid_time: bool = False, keep_invalid_amount: bool = False,
                  time_col: str = "txn_time", amount_col: str = "txn_amount") -> DataFrame:
-    """Type time and amount, then drop rows without a valid time, then without a valid amount."""
+    """Type time and amount, then drop rows without a valid time, then without a valid amount.
+
+    A column that the table lacks drops nothing.
+    """
     typed = type_time_and_amount(df, time_col, amount_col).drop("__reformatted")
     if not keep_invalid_time:
-        typed = typed.where(_q(time_col).isNotNull())
+        typed = typed.where(_valid(typed, time_col))
     if not keep_invalid_amount:
-        typed = typed.where(_q(amount_col).isNotNull())
+        typed = typed.where(_valid(typed, amount_col))
     return typed
 
 
@@ -110,9 +122,7 @@ def _flagged(df: DataFrame, keys: list[str] | None, order_by: str,
              time_col: str, amount_col: str) -> DataFrame:
     """Deduplicated rows with typed values, the copy count and the reformatted flag."""
     firsts = first_per_key(df, dedup_keys(df, keys), order_by, copies_column="__copies")
-    if time_col in df.columns and amount_col in df.columns:
-        return type_time_and_amount(firsts, time_col, amount_col)
-    return firsts.withColumn("__reformatted", F.lit(False))
+    return type_time_and_amount(firsts, time_col, amount_col)
 
 
 def clean_transactions(df: DataFrame, dedup_cols: list[str] | None = None, order_by: str = "row_id",
@@ -137,15 +147,16 @@ def clean_summary(df: DataFrame, dedup_cols: list[str] | None = None, order_by:
     ``initial_rows = final_rows + duplicates + bad times + bad amounts``.
     """
     f = _flagged(df, dedup_cols, order_by, time_col, amount_col)
-    t, a = F.col(f"`{time_col}`"), F.col(f"`{amount_col}`")
-    kept = t.isNotNull() & a.isNotNull()
+    timed, priced = _valid(f, time_col), _valid(f, amount_col)
+    kept = timed & priced
+    parsed = timed if time_col in f.columns else F.lit(False)
     agg = f.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("initial_rows"),
         F.count(F.lit(1)).alias("deduped"),
-        F.count_if(t.isNull()).alias("bad_time_removed"),
-        F.count_if(t.isNotNull() & a.isNull()).alias("bad_amount_removed"),
+        F.count_if(~timed).alias("bad_time_removed"),
+        F.count_if(timed & ~priced).alias("bad_amount_removed"),
         F.count_if(kept).alias("final_rows"),
-        F.count_if(t.isNotNull()).alias("times_parsed"),
+        F.count_if(parsed).alias("times_parsed"),
         F.count_if(kept & F.col("__reformatted")).alias("amounts_reformatted"),
     )
     return agg.select("initial_rows", (F.col("initial_rows") - F.col("deduped")).alias("duplicates_removed"),

@@ -1,8 +1,7 @@
 """Labelling: evidence from chargebacks, manual review, rule hits and the blacklist, and its resolution.
 
 Chargebacks are reduced to one verdict per transaction id before joining, so
-the join never multiplies rows. Lookup sides are broadcast only after a
-bounded size check; larger ones join by shuffle.
+the join never multiplies rows. Spark picks each lookup's join from real sizes.
 """
 
 from __future__ import annotations

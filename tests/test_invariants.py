@@ -170,3 +170,13 @@ def test_exact_median_is_exact_whatever_the_band(spark):
     for band in (0.0, 0.01, 0.25, 0.5):
         got = {r["g"]: r["median"] for r in report.exact_medians(df, ["g"], band=band).collect()}
         assert got == want
+
+
+def test_uploads_without_a_time_or_amount_column_are_cleaned(spark):
+    from riskframe.operators.clean import clean_summary, clean_transactions
+    # Made-up rows: T1 is sent twice, T2 has no valid amount.
+    rows = spark.createDataFrame([(1, "T1", "¥5"), (2, "T1", "6"), (3, "T2", "x")], "row_id long, txn_id string, txn_amount string")
+    assert [(r.row_id, float(r.txn_amount)) for r in clean_transactions(rows).collect()] == [(1, 5.0)]
+    assert tuple(clean_summary(rows).first()) == (3, 1, 0, 1, 1, 0, 1)
+    assert {r.row_id for r in clean_transactions(rows.drop("txn_amount")).collect()} == {1, 3}
+    assert tuple(clean_summary(rows.drop("txn_amount")).first()) == (3, 1, 0, 0, 2, 0, 0)
