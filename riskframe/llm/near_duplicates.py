@@ -32,6 +32,8 @@ _COLLISIONS = 0.169919487159739 / 2**MANTISSA_BITS
 ESTIMATE_FROM = 0.5
 #: Shingles that one verification task takes of each of its two blocks of documents.
 BLOCK_SHINGLES = 4_000_000
+#: Members of a band that one comparison task takes of each of its two blocks.
+BLOCK_MEMBERS = 8_000
 
 
 def registers(shingles: np.ndarray, count: int = BANDS * BAND_REGISTERS) -> np.ndarray:
@@ -74,19 +76,8 @@ def _signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .mapInPandas(sign, f"id {kind}, text_key bigint, n_shingles bigint, set_key bigint, registers binary")
 
 
-def _alike(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that share a band with one of them at its end, and are alike by their registers."""
-    width = 2 * BAND_REGISTERS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
-        band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))
-    members = classes.select("set_key", F.explode(bands).alias("band"))
-    ends = members.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")) \
-        .where("low < high")
-    pairs = members.join(ends, "band") \
-        .select(F.col("set_key").alias("one"), F.explode(F.array("low", "high")).alias("other")) \
-        .where("one != other").select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")) \
-        .distinct()
-
+def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs of classes that are alike by their registers."""
     def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
@@ -99,6 +90,72 @@ def _alike(classes: DataFrame) -> DataFrame:
         .mapInPandas(estimate, "one bigint, other bigint")
 
 
+def links_between(keys: np.ndarray, found: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all groups of sets with members alike by their registers, one row of ``found`` per set."""
+    columns = np.ascontiguousarray(found.T)
+    _, group = np.unique(groups, return_inverse=True)
+    least = int(np.ceil(len(columns) * (ESTIMATE_FROM * (1 - _COLLISIONS) + _COLLISIONS)))
+    links = []
+    for start in range(0, len(keys), 32):
+        if (group == group[0]).all():
+            break
+        rows = columns[:, start: start + 32]
+        equal = np.zeros((rows.shape[1], len(keys) - start), np.uint16)
+        for own, others in zip(rows, columns[:, start:], strict=True):
+            equal += own[:, None] == others
+        for one, near in enumerate(equal >= least, start):
+            others = start + np.flatnonzero(near & (group[start:] != group[one]))
+            joined, first = np.unique(group[others], return_index=True)
+            links += [(int(keys[one]), int(keys[other])) for other in others[first]]
+            if len(joined):
+                group[np.isin(group, joined)] = group[one]
+    return links
+
+
+def _alike(classes: DataFrame) -> DataFrame:
+    """Links that connect all classes which share a band and are alike by their registers, directly or over others.
+
+    Members of a band are compared with its smallest and largest first, which
+    connects large groups of near copies. Where a band's members are not all
+    connected by then, each is compared with all others: they may share common
+    passages with the ends, and be alike among themselves.
+    """
+    width = 2 * BAND_REGISTERS
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))
+    members = classes.select("set_key", F.explode(bands).alias("band"))
+    shared = settled(members.groupBy("band").agg(
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("n"),
+        F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("content")).where("low < high")
+        .groupBy("low", "high", "n", "content").agg(F.min("band").alias("band")))  # the same members count once
+    pairs = members.join(shared, "band") \
+        .select(F.col("set_key").alias("one"), F.explode(F.array("low", "high")).alias("other")) \
+        .where("one != other").select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")) \
+        .distinct()
+    to_ends = settled(_estimated(pairs, classes))
+
+    # up to three members have all been compared with each other
+    grouped = members.join(shared.where("n > 3").select("band", "n"), "band") \
+        .join(connected_components(to_ends), F.col("set_key") == F.col("node"), "left") \
+        .select("band", "n", "set_key", F.coalesce("component", "set_key").alias("group"))
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("band")
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
+    dealt = grouped.join(mixed, "band").join(classes.select("set_key", "registers"), "set_key") \
+        .select("band", "set_key", "group", "registers", F.explode(F.transform(
+            F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+                F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))).alias("pair")) \
+        .select("band", "pair.a", "pair.b", "set_key", "group", "registers")
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(part["registers"]), np.uint16).reshape(len(part), -1)
+        return pd.DataFrame(links_between(part["set_key"].to_numpy(), found, part["group"].to_numpy()),
+                            columns=["one", "other"], dtype="int64")
+
+    return to_ends.union(dealt.groupBy("band", "a", "b").applyInPandas(compare, "one bigint, other bigint"))
+
+
 def verified_links(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets which can reach each other by similarities of ``percent`` hundredths or more.
 
