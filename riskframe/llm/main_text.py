@@ -147,9 +147,12 @@ def content_paths(paths: list[str], texts: list[str]) -> set[str]:
     return {path for path, value in score.items() if value >= threshold}
 
 
-def _article(page: _Page, blocks: list[_Block], texts: list[str], share: float) -> int:
-    """The lowest section that holds at least ``share`` of the text under content paths."""
-    chosen = content_paths([b.path for b in blocks], texts)
+def _article(page: _Page, blocks: list[_Block], texts: list[str], chosen: set[str], share: float) -> int:
+    """The article or main element around at least ``share`` of the text under content paths.
+
+    Without one it is the lowest section that holds all of that text, and the
+    page's title: an article can consist of several sections of unlike lengths.
+    """
     weight: dict[int, int] = defaultdict(int)
     total = 0
     for block, text in zip(blocks, texts, strict=True):
@@ -159,14 +162,20 @@ def _article(page: _Page, blocks: list[_Block], texts: list[str], share: float)
             while element >= 0:
                 weight[element] += len(text)
                 element = page.elements[element].parent
-    lowest = max(element for element, held in weight.items() if held >= share * total)
-    while lowest and page.elements[lowest].tag not in _SECTIONS:
-        lowest = page.elements[lowest].parent
-    above = lowest
+    above = max(element for element, held in weight.items() if held >= share * total)
     while above:  # a section inside an article is a part of it
         if page.elements[above].tag in _ARTICLE:
             return above
         above = page.elements[above].parent
+    held: dict[int, int] = defaultdict(int)
+    wanted = [b.element for b in blocks if b.path in chosen or page.elements[b.element].tag == "h1"]
+    for element in wanted:
+        while element >= 0:
+            held[element] += 1
+            element = page.elements[element].parent
+    lowest = max(element for element, n in held.items() if n == len(wanted))
+    while lowest and page.elements[lowest].tag not in _SECTIONS:
+        lowest = page.elements[lowest].parent
     return lowest
 
 
@@ -178,8 +187,9 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     found = [(block, text) for block in page.blocks if (text := " ".join("".join(block.pieces).split()))]
     if not found:
         return ""
+    chosen = content_paths([block.path for block, _ in found], [text for _, text in found])
     blocks, texts = [list(x) for x in zip(*found, strict=True)]
-    article = _article(page, blocks, texts, share)
+    article = _article(page, blocks, texts, chosen, share)
     kept = []
     for block, text in found:
         element = block.element
