@@ -32,6 +32,12 @@ _BESIDE = frozenset("ad ads advert adverts advertisement advertising sponsor spo
                     "footer comment comments commentlist disqus reply replies respond share sharing social related "
                     "recommended recommendations pagination pager widget widgets toolbar complementary contentinfo "
                     "search hidden skip".split())
+#: Words that names of such parts are put together with: sidebar-left, related-posts, comment-list.
+_COMPOUNDS = frozenset("area articles bar block blocks bottom box button buttons container content entries entry form "
+                       "global group holder icon icons inner item items left link links list main module more news "
+                       "outer page panel post posts primary right secondary section site slot stories top unit wp wrap "
+                       "wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that the start of another one ends, up to the nearest of the elements that can hold it.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -48,6 +54,8 @@ class _Element:
     parent: int
     path: str
     beside: bool
+    #: The outermost element around this one, or itself, that its name may mark as no part of the article; 0 for none.
+    unclear: int = 0
 
 
 @dataclass(slots=True)
@@ -57,6 +65,26 @@ class _Block:
     pieces: list[str] = field(default_factory=list)
 
 
+def _named_beside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element's names mark it as no part of the article, and whether they may do so.
+
+    Ids are often made from headings, such as related-work, and so are names
+    inside an article: there a single word of a longer name decides nothing.
+    """
+    sure = maybe = False
+    for attribute, value in attrs:
+        if not value or attribute not in ("class", "id", "role") or attribute == "id" and tag in _HEADINGS:
+            continue
+        for name in value.split():
+            words = set(_ATTRIBUTE_WORD.findall(_STATE.sub("", _CAMEL.sub(" ", name).lower())))
+            if in_article:  # an article's own header holds its title
+                words.discard("header")
+            if words & _BESIDE:
+                whole = words <= _BESIDE | _COMPOUNDS or attribute != "id" and not in_article
+                sure, maybe = sure or whole, maybe or not whole
+    return sure, maybe
+
+
 class _Page(HTMLParser):
     """Elements of a page and its text blocks: runs of text that no block-level tag interrupts."""
 
@@ -93,17 +121,16 @@ class _Page(HTMLParser):
         if tag in _ENDS:
             self._end_open(*_ENDS[tag])
         parent = self._open[-1]
-        named = " ".join(_CAMEL.sub(" ", value) for name, value in attrs if value and name in ("class", "id", "role"))
-        attribute_words = set(_ATTRIBUTE_WORD.findall(_STATE.sub("", named.lower())))
         in_article = any(self.elements[i].tag in _ARTICLE for i in self._open)
-        if in_article:  # an article's own header holds its title
-            attribute_words.discard("header")
+        named, unclear = _named_beside(tag, attrs, in_article)
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true"
                      or name == "style" and "display:none" in (value or "").replace(" ", "") for name, value in attrs)
         beside = self.elements[parent].beside or tag in _NEVER_CONTENT or hidden \
             or tag == "header" and not in_article \
-            or tag not in _ARTICLE and tag not in ("html", "body") and bool(attribute_words & _BESIDE)
-        self.elements.append(_Element(tag, parent, f"{self.elements[parent].path}/{tag}", beside))
+            or tag not in _ARTICLE and tag not in ("html", "body") and named
+        unclear = unclear and tag not in _ARTICLE and tag not in ("html", "body")
+        self.elements.append(_Element(tag, parent, f"{self.elements[parent].path}/{tag}", beside,
+                                      self.elements[parent].unclear or (len(self.elements) if unclear else 0)))
         self._open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -188,6 +215,10 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     if not found:
         return ""
     chosen = content_paths([block.path for block, _ in found], [text for _, text in found])
+    # parts whose names leave it open belong to the article if any of their text is under a content path
+    unclear = lambda block: page.elements[block.element].unclear
+    content = {0} | {unclear(block) for block, _ in found if block.path in chosen}
+    found = [(block, text) for block, text in found if unclear(block) in content]
     blocks, texts = [list(x) for x in zip(*found, strict=True)]
     article = _article(page, blocks, texts, chosen, share)
     kept = []
