@@ -183,19 +183,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text_col: str = "text",
-                      output: str = "lang_pred", score: str = "score") -> DataFrame:
+                      output: str = "lang_pred", score: str = "score", likelihood: str | None = None) -> DataFrame:
     """Add the most likely language of each whole text, and its probability among the learnt ones.
 
     Texts without a letter, null and empty ones among them, are "und" with the
     score 0. The score compares languages by their mean over the text's words,
-    so that a long text is not surer than its words are. All rows and other
+    so that a long text is not surer than its words are. ``likelihood`` names a
+    column for the log-probability per letter in that language, which also tells
+    how usual the text is for it; null without a letter. All rows and other
     columns stay; columns of the output's names are replaced.
     """
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         values = np.zeros((0, len(model.languages)))
         for texts in batches:
-            languages, scores = [], []
+            languages, scores, likelihoods = [], [], []
             for start in range(0, len(texts), 200):
                 split = [_split_words(text) for text in texts.iloc[start: start + 200]]
                 new = list({w for words in split for w in words if w not in known})
@@ -209,13 +211,38 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_col: str
                     if not words or not model.languages:
                         languages.append(UNKNOWN)
                         scores.append(0.0)
+                        likelihoods.append(None)
                         continue
                     mean = values[[known[w] for w in words]].mean(axis=0)
                     best = int(mean.argmax())
                     languages.append(model.languages[best])
                     scores.append(float(1 / np.exp(mean - mean[best]).sum()))
-            yield pd.DataFrame({"language": languages, "score": scores})
+                    likelihoods.append(float(mean[best] * len(words) / sum(map(len, words))))
+            yield pd.DataFrame({"language": languages, "score": scores,
+                                "likelihood": pd.array(likelihoods, "Float64")})
 
-    found = F.pandas_udf(identify, "language string, score double")(F.col(text_col))
-    return documents.withColumn("_language", found) \
-        .withColumns({output: F.col("_language.language"), score: F.col("_language.score")}).drop("_language")
+    found = F.pandas_udf(identify, "language string, score double, likelihood double")(F.col(text_col))
+    named = {output: F.col("_language.language"), score: F.col("_language.score")}
+    if likelihood:
+        named[likelihood] = F.col("_language.likelihood")
+    return documents.withColumn("_language", found).withColumns(named).drop("_language")
+
+
+def least_likelihoods(labelled: DataFrame, model: LanguageModel, share: float, text_col: str = "text",
+                      language_col: str = "lang", rows_per_language: int = MAX_ROWS_PER_LANGUAGE) -> dict[str, float]:
+    """For each language, the log-probability per letter that only ``share`` of its labelled texts lie below.
+
+    About ``rows_per_language`` texts of each language are looked at, chosen by
+    another hash than those that the model is fitted on.
+    """
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")) \
+        .where("text is not null and language is not null")
+    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    if not counts:
+        return {}
+    parts = F.create_map(*[F.lit(x) for language, n in counts.items()
+                           for x in (language, min(1.0, rows_per_language / n) * 1_000_000)])
+    sample = rows.where(F.pmod(F.xxhash64("text", F.lit("likelihood")), F.lit(1_000_000)) < parts[F.col("language")])
+    judged = identify_language(sample, model, text_col="text", output="_found", likelihood="_likelihood")
+    return {r["language"]: r["least"] for r in judged.where("_found = language").groupBy("language").agg(
+        F.percentile_approx("_likelihood", share, 10_000).alias("least")).collect()}
