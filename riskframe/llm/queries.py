@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (decontamination, fingerprints, language, license_scan, main_text, near_duplicates, packing,
-                           pseudo_likelihood, quality, toxicity)
+from riskframe.llm import (byte_pairs, collocations, decontamination, fingerprints, importance_resampling, language,
+                           license_scan, main_text, near_duplicates, packing, pseudo_likelihood, quality, toxicity)
 from riskframe.sources.tables import read_table
 
 #: From this probability on a document counts as toxic: missing one costs more than looking at two clean ones.
@@ -109,3 +109,21 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a network trained on all of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudo_likelihood.score_pseudo_likelihood(documents, pseudo_likelihood.fit_window_model(documents)).drop("text")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-pair tokens of every document, and the text that they decode to, as checksums."""
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_bytes", 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decoded(F.col("token_bytes")), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn the likelier the more they look like the benchmark's texts."""
+    return importance_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
