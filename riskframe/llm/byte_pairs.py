@@ -14,6 +14,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How texts are split before merging; no token crosses the matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose token ids a worker process remembers at a time, and the longest that it remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 
 
@@ -64,17 +65,27 @@ class RankQueue:
         return rank, positions
 
 
+@cache
+def token_bytes_by_id(ranks_file: str) -> dict[int, bytes]:
+    """A file's tokens: its lines have a token's bytes in base64 and its rank, which is its id."""
+    with open(ranks_file, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairs:
-    """Encoder and decoder for one file of ranks: lines of a token's bytes in base64 and its rank, which is its id."""
+    """Encoder for one file of ranks."""
 
     def __init__(self, ranks_file: str, pattern: str = PATTERN) -> None:
         import regex
 
-        with open(ranks_file, "rb") as lines:
-            self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._tokens = {rank: token for token, rank in self._ranks.items()}
+        self._ranks = {token: rank for rank, token in token_bytes_by_id(ranks_file).items()}
         self._split = regex.compile(pattern).findall
-        self._size = max(self._tokens) + 1
+        self._size = max(self._ranks.values()) + 1
         self._width = self._size.bit_length()
         #: rank of the token that two tokens make together, by both their ids in one number
         self._merges = {}
@@ -161,10 +172,10 @@ class BytePairs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [self._split(text) for text in texts]
-        new = {word for words in split for word in words}.difference(self._known)
-        if new and len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = {word for words in split for word in words}
+        new = set().union(*split).difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED_WORDS:  # frequent words came first: they stay
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+            new = set().union(*split).difference(self._known)
         self._known.update(self._encode_words(new))
         found = [b"".join(map(self._known.__getitem__, words)) for words in split]
         for word in new:
@@ -172,10 +183,6 @@ class BytePairs:
                 del self._known[word]
         return found
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that little-endian 32-bit ids stand for."""
-        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @cache
 def byte_pairs(ranks_file: str, pattern: str = PATTERN) -> BytePairs:
@@ -213,8 +220,8 @@ def encode(documents: DataFrame, ranks_file: str | None = None, id_col: str = "d
 def decoded(token_bytes: Column, ranks_file: str | None = None) -> Column:
     """The UTF-8 bytes of the text that ``token_bytes`` encodes; null stays null."""
     def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = byte_pairs(_ranks_path(ranks_file))
+        tokens = token_bytes_by_id(_ranks_path(ranks_file))
         for ids in batches:
-            yield pd.Series([None if own is None else encoder.decode(own) for own in ids], dtype=object)
+            yield pd.Series([None if own is None else decode(own, tokens) for own in ids], dtype=object)
 
     return F.pandas_udf(decode_ids, "binary")(token_bytes)
