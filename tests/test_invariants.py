@@ -28,11 +28,15 @@ def test_dedup_keeps_first_with_hot_null_key(spark):
 def test_labelling_keeps_rows_and_paths_agree(spark, small_dir):
     cleaned = cleaned_set(spark, small_dir)
     cb, bl = read_table(spark, small_dir, CHARGEBACK_RAW), read_table(spark, small_dir, BLACKLIST_RAW)
-    small = label.label_transactions(cleaned, cb, bl, keep_evidence=True)
-    big = label.label_transactions(cleaned, cb, bl, keep_evidence=True, max_broadcast_rows=0)
     cols = ["row_id", "chargeback_verdict", "blacklist_hit", "fraud_label", "label_source"]
-    a = sorted(tuple(r) for r in small.select(cols).collect())
-    assert a == sorted(tuple(r) for r in big.select(cols).collect())
+    labelled = label.label_transactions(cleaned, cb, bl, keep_evidence=True).select(cols)
+    a = sorted(tuple(r) for r in labelled.collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every lookup is shuffled
+    try:
+        assert a == sorted(tuple(r) for r in labelled.select(cols).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(a) == cleaned.count()
 
 
