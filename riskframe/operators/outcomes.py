@@ -47,16 +47,14 @@ def label_maturity(cleaned: DataFrame, chargebacks: DataFrame, days: tuple[int,
 
 
 def relabel(stored: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """A labelled set that kept its evidence, labelled anew from all chargebacks known now.
+    """The rows of a labelled set whose chargeback verdict is another one by all chargebacks known now.
 
-    Only the chargeback verdicts are looked up again. The labels that each row
-    had before are added as old_label and old_source.
+    ``stored`` has kept its evidence; only the chargeback verdicts are looked up
+    again. Every such row also changes its label or source: a verdict goes before all
+    other evidence. The rows keep the stored columns, with the new verdict, label and
+    source; the labels that they had are added as old_label and old_source.
     """
-    old = stored.withColumnsRenamed({"fraud_label": "old_label", "label_source": "old_source"}).drop("chargeback_verdict")
-    return resolve_labels(join_chargebacks(old, chargebacks))
-
-
-def changed_labels(relabelled: DataFrame) -> DataFrame:
-    """The rows whose label or source is not what it was before."""
-    return relabelled.where(~F.col("old_label").eqNullSafe(F.col("fraud_label"))
-                            | ~F.col("old_source").eqNullSafe(F.col("label_source")))
+    old = stored.withColumnsRenamed({"fraud_label": "old_label", "label_source": "old_source",
+                                     "chargeback_verdict": "__old_verdict"})
+    changed = join_chargebacks(old, chargebacks).where(~F.col("__old_verdict").eqNullSafe(F.col("chargeback_verdict")))
+    return resolve_labels(changed).select(*stored.columns, "old_label", "old_source")

@@ -10,7 +10,7 @@ from riskframe.operators import outcomes as ops
 from riskframe.operators.clean import clean_transactions
 from riskframe.operators.label import label_transactions, resolve_labels
 from riskframe.plans.base import cleaned_set, labelled_set
-from riskframe.session import work_dir
+from riskframe.session import scratch_dir, work_dir
 from riskframe.sources.tables import BLACKLIST_RAW, CARD_TXNS, CHARGEBACK_RAW, read_table
 
 #: Chargeback files from this name on arrive after the labels were delivered.
@@ -27,18 +27,44 @@ def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.label_maturity(cleaned_set(spark, data_dir), read_table(spark, data_dir, CHARGEBACK_RAW))
 
 
+def update_labels(spark: SparkSession, stored_path: str, chargebacks: DataFrame, partition: str = "batch_id",
+                  row_key: str = "row_id") -> DataFrame:
+    """Bring a stored labelled set up to date with all chargebacks known now; returns the rows that changed.
+
+    The set lies in ``stored_path`` with its evidence, partitioned by
+    ``partition``. Only partitions with changed labels are written anew, so a
+    delivery that brings nothing new changes no file. The changed rows, with their
+    old labels, are written first: if the job is lost between the two writes, it can be
+    repeated.
+    """
+    stored = spark.read.parquet(stored_path)
+    changes_path = work_dir(spark, "changed_labels")
+    ops.relabel(stored, chargebacks).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    touched = [row[0] for row in changes.select(partition).distinct().collect()]
+    if touched:
+        kept = F.col(partition).isin([value for value in touched if value is not None])
+        if None in touched:
+            kept = kept | F.col(partition).isNull()
+        with scratch_dir(spark, "relabelled") as scratch:  # a folder can't be read and replaced at once
+            same = stored.where(kept).join(changes.select(row_key), row_key, "left_anti")
+            same.select(*stored.columns).unionByName(changes.select(*stored.columns)).write.parquet(f"{scratch}/rows")
+            spark.read.schema(stored.schema).parquet(f"{scratch}/rows").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(stored_path)
+    return changes
+
+
 def relabel_late_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose label or source changes once late chargebacks arrive.
 
-    The labels delivered without them are written first; the updated set, with
-    the old labels beside the new ones, is written next to them.
+    The labels delivered without them are stored first, and then updated in place.
     """
-    out = work_dir(spark, "relabel")
+    stored = work_dir(spark, "delivered_labels")
     chargebacks = read_table(spark, data_dir, CHARGEBACK_RAW)
     label_transactions(cleaned_set(spark, data_dir), chargebacks.where(F.col("src_file") < LATE_FROM),
-                       read_table(spark, data_dir, BLACKLIST_RAW), keep_evidence=True).write.parquet(f"{out}/delivered")
-    ops.relabel(spark.read.parquet(f"{out}/delivered"), chargebacks).write.parquet(f"{out}/updated")
-    return ops.changed_labels(spark.read.parquet(f"{out}/updated")).select(
+                       read_table(spark, data_dir, BLACKLIST_RAW), keep_evidence=True) \
+        .write.partitionBy("batch_id").parquet(stored)
+    return update_labels(spark, stored, chargebacks).select(
         "row_id", "txn_id", "old_label", "old_source", F.col("fraud_label").alias("new_label"),
         F.col("label_source").alias("new_source"))
 

@@ -525,6 +525,32 @@ MASK_SUMMARY_SQL = with_labelled(
     + " + CAST(device_id IS DISTINCT FROM substr(sha256(device_id), 1, 16) AS BIGINT)"
     " + CAST(ip IS DISTINCT FROM substr(sha256(ip), 1, 16) AS BIGINT)) AS BIGINT) AS cells_changed FROM dsplit GROUP BY split ORDER BY split")
 
+BACKFILL_BATCHES_SQL = with_labelled(
+    ", new AS (SELECT b.batch_id, count(l.row_id) AS total, count_if(l.fraud_label = 1) AS frauds, "
+    "row_number() OVER (ORDER BY b.batch_id) AS place FROM (SELECT DISTINCT batch_id FROM card_txns) b "
+    "LEFT JOIN labelled l ON l.batch_id = b.batch_id GROUP BY b.batch_id), "
+    "old AS (SELECT run_id, started_at, sum(total_rows) AS total, sum(fraud_rows) AS frauds FROM batch_runs "
+    "WHERE task_name = 'daily_card_risk' GROUP BY run_id, started_at), "
+    "runs AS (SELECT NULL AS batch_id, total, frauds, -row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS place FROM old "
+    "UNION ALL SELECT batch_id, total, frauds, place FROM new), "
+    "rated AS (SELECT *, CAST(frauds AS DOUBLE) * 100.0 / nullif(CAST(total AS DOUBLE), 0) AS rate FROM runs), "
+    "gated AS (SELECT *, last_value(rate IGNORE NULLS) OVER (ORDER BY place ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS previous "
+    "FROM rated) SELECT batch_id, CAST(total AS BIGINT) AS total_rows, CAST(frauds AS BIGINT) AS fraud_rows, "
+    "round_even(CAST(frauds AS DOUBLE) * 1000000.0 / nullif(CAST(total AS DOUBLE), 0), 0) / 10000.0 AS fraud_rate_pct, "
+    "previous AS previous_pct, CASE WHEN previous IS NULL OR rate IS NULL THEN 'SKIP' WHEN previous = 0 AND rate > 0 THEN 'WARN' "
+    "WHEN previous > 0 AND abs(rate - previous) / previous * 100.0 > 50 THEN 'WARN' ELSE 'PASS' END AS volatility_status, "
+    "CASE WHEN rate IS NULL THEN 'SKIP' WHEN rate / 100 BETWEEN 0.0005 AND 0.15 THEN 'PASS' ELSE 'WARN' END AS range_status "
+    "FROM gated WHERE batch_id IS NOT NULL")
+# No gate blocks this batch as long as it has rows and all required fields.
+PREPARE_CONFIGURED_BATCH_SQL = with_labelled(
+    ", " + DATE_SPLIT_CTE + ", tc AS (SELECT DISTINCT card_no FROM dsplit WHERE split = 'train' AND card_no IS NOT NULL) "
+    f"SELECT txn_id AS trans_id, {_mask_card('card_no')} AS card_no, {_mask_name('cardholder_name')} AS cardholder_name, "
+    "txn_time AS trans_time, txn_amount AS amount, currency, merchant_id, merchant_name, "
+    "CASE txn_type WHEN '消费' THEN 'PURCHASE' WHEN '取现' THEN 'WITHDRAW' WHEN '转账' THEN 'TRANSFER' ELSE txn_type END AS txn_type, "
+    "channel, province, city, mcc, substr(sha256(device_id || 'my_bank_salt_2024'), 1, 16) AS device_id, "
+    "CASE fraud_label WHEN 0 THEN 'GENUINE' WHEN 1 THEN 'FRAUD' WHEN 2 THEN 'SUSPICIOUS' END AS fraud_label, label_source, risk_score, "
+    "CASE WHEN card_no IN (SELECT card_no FROM tc) THEN 'train' ELSE split END AS split FROM dsplit")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
@@ -596,4 +622,6 @@ def reference_sql() -> dict[str, str]:
         "hash_column": HASH_COLUMN_SQL,
         "mask_table": MASK_TABLE_SQL,
         "mask_summary": MASK_SUMMARY_SQL,
+        "backfill_batches": BACKFILL_BATCHES_SQL,
+        "prepare_configured_batch": PREPARE_CONFIGURED_BATCH_SQL,
     }

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for intermediate tables, deleted with all that it holds when the block ends or fails."""
+    path = work_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def publish_dir(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a finished folder its final name in one step, so that readers never see half of it."""
+    source, final = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (staged, target))
+    storage = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if storage.exists(final):
+        raise FileExistsError(f"{target} exists already")
+    if not storage.rename(source, final):
+        raise OSError(f"could not rename {staged} to {target}")
