@@ -10,9 +10,12 @@ strata x 16^digits rows, whatever the data size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.text import WHITESPACE_CLASS
 from riskframe.functions.verdicts import FRAUD, GENUINE, SUSPICIOUS, UNKNOWN
 
 SPLITS = ("train", "valid", "backtest")
@@ -98,6 +101,95 @@ def split_by_date(df: DataFrame, train_end: str, valid_end: str, time_col: str =
     return df.where(t.isNotNull()).withColumn(split_col, split)
 
 
+#: Cards with this share of a label's rows or more are dealt out one by one; there are at most so many for each label.
+_HEAVY_CARD = 1 / 5000
+
+
+def _places(units: DataFrame, labels: list[int], seed: int) -> DataFrame:
+    """Each card's stratum, the first of ``labels`` that it has, and its place there.
+
+    Cards stand in seeded order; the place is half their own rows of that label
+    after those of all cards before them. Rows are added up in buckets of the order first.
+    """
+    stratum, own = F.lit(len(labels)), F.lit(0)
+    for i in reversed(range(len(labels))):
+        stratum = F.when(F.col(f"n{i}") > 0, i).otherwise(stratum)
+        own = F.when(F.col(f"n{i}") > 0, F.col(f"n{i}")).otherwise(own)
+    order = seeded_hash(F.col("__unit"), seed)
+    units = units.select("*", stratum.alias("stratum"), own.alias("own"), order.alias("order"), F.substring(order, 1, 4).alias("bucket"))
+    sums = units.groupBy("stratum", "bucket").agg(F.sum("own").alias("rows"))
+    before = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("stratum", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("stratum", "bucket").orderBy("order", "__unit").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("offset") + F.coalesce(F.sum("own").over(within), F.lit(0)) + F.col("own") / 2
+    # at most 65,536 buckets for each of a handful of labels
+    return units.join(F.broadcast(sums), ["stratum", "bucket"]).withColumn("place", place)
+
+
+def deal_heavy_cards(cards: list[tuple[str, list[int]]], totals: list[int], ratios: list[float]) -> tuple[list[int], list[list[int]]]:
+    """A split for each card, given with its rows of each label, and the rows that each split then has.
+
+    Each card goes where it leaves the splits filled most evenly, the heaviest cards first.
+    """
+    def weight(card: tuple[str, list[int]]) -> float:
+        return max(n / total for n, total in zip(card[1], totals, strict=True))
+
+    filled, chosen = [[0] * len(totals) for _ in ratios], [0] * len(cards)
+    for i in sorted(range(len(cards)), key=lambda i: (-weight(cards[i]), cards[i][0])):
+        own = cards[i][1]
+        costs = [(sum((2 * have * n + n * n) / total**2 for have, n, total in zip(filled[s], own, totals, strict=True)) / ratio, s)
+                 for s, ratio in enumerate(ratios) if ratio > 0]
+        chosen[i] = min(costs)[1]
+        filled[chosen[i]] = [have + n for have, n in zip(filled[chosen[i]], own, strict=True)]
+    return chosen, filled
+
+
+def _unit(card_col: str, row_key: str) -> Column:
+    """A card without its white space, or the row itself where it has no card."""
+    card = F.regexp_replace(F.col(card_col), WHITESPACE_CLASS, "")
+    return F.coalesce(F.concat(F.lit("card "), card), F.concat(F.lit("row "), F.col(row_key).cast("string")))
+
+
+def split_by_card(df: DataFrame, keep: Callable[[DataFrame], DataFrame], train_ratio: float = 0.7, valid_ratio: float = 0.15,
+                  seed: int = 42, card_col: str = "card_no", label_col: str | None = None, row_key: str = "row_id",
+                  split_col: str = "split") -> DataFrame:
+    """Whole cards per split, with each label's rows shared out by the ratios.
+
+    Cards that hold a notable share of a label's rows are dealt out one by one.
+    The others follow label by label, the rarest first: those with frauds so that
+    frauds keep their shares, then cards with suspicious but no fraudulent rows so that
+    suspicious rows do, counting what earlier cards brought along, and so on. A row
+    without a card is a card of its own. ``keep`` stores the table of cards, which is
+    read several times.
+    """
+    _check_ratios(train_ratio, valid_ratio)
+    label_col, spark = label_col or label_column(df), df.sparkSession
+    totals = {row[0]: row[1] for row in df.groupBy(label_col).count().collect()}
+    labels = sorted(totals, key=lambda label: (totals[label], str(label)))
+    sizes, ratios = [totals[label] for label in labels], [train_ratio, valid_ratio, 1 - train_ratio - valid_ratio]
+    units = keep(df.groupBy(_unit(card_col, row_key).alias("__unit")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(label_col).eqNullSafe(F.lit(label))).alias(f"n{i}") for i, label in enumerate(labels)]))
+    is_heavy = F.lit(False)
+    for i, size in enumerate(sizes):
+        is_heavy |= F.col(f"n{i}") >= size * _HEAVY_CARD
+    heavy = units.where(is_heavy).withColumn("order", seeded_hash(F.col("__unit"), seed)).collect()
+    chosen, filled = deal_heavy_cards([(r["order"], [r[f"n{i}"] for i in range(len(labels))]) for r in heavy], sizes, ratios)
+    dealt = spark.createDataFrame([(r["__unit"], SPLITS[s]) for r, s in zip(heavy, chosen, strict=True)], f"__unit string, {split_col} string")
+
+    light, split = keep(_places(units.where(~is_heavy), labels, seed)), F.lit(SPLITS[-1])
+    for i, size in enumerate(sizes):
+        train, valid = (max(0.0, ratios[s] * size - filled[s][i]) for s in (0, 1))
+        own = F.when(F.col("place") < train, SPLITS[0]).when(F.col("place") < train + valid, SPLITS[1]).otherwise(SPLITS[2])
+        split = F.when(F.col("stratum") == i, own).otherwise(split)
+        for r in light.where(F.col("stratum") == i).groupBy(own.alias("split")) \
+                .agg(*[F.sum(f"n{j}").alias(f"n{j}") for j in range(len(labels))]).collect():
+            have = filled[SPLITS.index(r["split"])]
+            have[:] = [n + r[f"n{j}"] for j, n in enumerate(have)]
+    dealt = dealt.unionByName(light.select("__unit", split.alias(split_col)))
+    return df.withColumn("__card", _unit(card_col, row_key)).join(dealt, F.col("__card") == F.col("__unit")).drop("__card", "__unit")
+
+
 def _train_cards(df: DataFrame, card_col: str, split_col: str) -> DataFrame:
     return (df.where((F.col(split_col) == "train") & F.col(card_col).isNotNull())
             .select(F.col(card_col).alias("__train_card")).distinct().withColumn("__in_train", F.lit(True)))
