@@ -7,7 +7,7 @@ example all rows without an id) never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -125,13 +125,37 @@ def _flagged(df: DataFrame, keys: list[str] | None, order_by: str,
     return type_time_and_amount(firsts, time_col, amount_col)
 
 
+def _counters(time_col: str, amount_col: str, columns: list[str]) -> list[Column]:
+    """Counters over deduplicated, typed rows: each dropped row is charged to the first step that drops it."""
+    timed = _q(time_col).isNotNull() if time_col in columns else F.lit(True)
+    priced = _q(amount_col).isNotNull() if amount_col in columns else F.lit(True)
+    copies = F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint")
+    return [copies.alias("initial_rows"), (copies - F.count(F.lit(1))).alias("duplicates_removed"),
+            F.count_if(~timed).alias("bad_time_removed"), F.count_if(timed & ~priced).alias("bad_amount_removed"),
+            F.count_if(timed & priced).alias("final_rows"),
+            F.count_if(timed if time_col in columns else F.lit(False)).alias("times_parsed"),
+            F.count_if(timed & priced & F.col("__reformatted")).alias("amounts_reformatted")]
+
+
 def clean_transactions(df: DataFrame, dedup_cols: list[str] | None = None, order_by: str = "row_id",
                        keep_invalid_time: bool = False, keep_invalid_amount: bool = False,
                        strip_strings: bool = True, normalize: bool = True,
-                       time_col: str = "txn_time", amount_col: str = "txn_amount") -> DataFrame:
-    """The cleaning job: dedup, time, amount, trim, currency and type, in that order."""
-    out = first_per_key(df, dedup_keys(df, dedup_cols), order_by)
-    out = drop_invalid(out, keep_invalid_time, keep_invalid_amount, time_col, amount_col)
+                       time_col: str = "txn_time", amount_col: str = "txn_amount",
+                       counters: Observation | None = None) -> DataFrame:
+    """The cleaning job: dedup, time, amount, trim, currency and type, in that order.
+
+    ``counters`` collects what :func:`clean_summary` returns while the result is
+    written, without a pass of its own. It is exact for a result that is written
+    as it is, in the job's last stage.
+    """
+    if counters is None:
+        out = first_per_key(df, dedup_keys(df, dedup_cols), order_by)
+        out = drop_invalid(out, keep_invalid_time, keep_invalid_amount, time_col, amount_col)
+    else:
+        out = _flagged(df, dedup_cols, order_by, time_col, amount_col)
+        out = out.observe(counters, *_counters(time_col, amount_col, out.columns)).drop("__copies", "__reformatted")
+        for column, kept in ((time_col, keep_invalid_time), (amount_col, keep_invalid_amount)):
+            out = out if kept else out.where(_valid(out, column))
     if strip_strings:
         out = trim_strings(out, exclude=(order_by,))
     if normalize:
@@ -147,17 +171,4 @@ def clean_summary(df: DataFrame, dedup_cols: list[str] | None = None, order_by:
     ``initial_rows = final_rows + duplicates + bad times + bad amounts``.
     """
     f = _flagged(df, dedup_cols, order_by, time_col, amount_col)
-    timed, priced = _valid(f, time_col), _valid(f, amount_col)
-    kept = timed & priced
-    parsed = timed if time_col in f.columns else F.lit(False)
-    agg = f.agg(
-        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("initial_rows"),
-        F.count(F.lit(1)).alias("deduped"),
-        F.count_if(~timed).alias("bad_time_removed"),
-        F.count_if(timed & ~priced).alias("bad_amount_removed"),
-        F.count_if(kept).alias("final_rows"),
-        F.count_if(parsed).alias("times_parsed"),
-        F.count_if(kept & F.col("__reformatted")).alias("amounts_reformatted"),
-    )
-    return agg.select("initial_rows", (F.col("initial_rows") - F.col("deduped")).alias("duplicates_removed"),
-                      "bad_time_removed", "bad_amount_removed", "final_rows", "times_parsed", "amounts_reformatted")
+    return f.agg(*_counters(time_col, amount_col, f.columns))

@@ -551,6 +551,27 @@ PREPARE_CONFIGURED_BATCH_SQL = with_labelled(
     "CASE fraud_label WHEN 0 THEN 'GENUINE' WHEN 1 THEN 'FRAUD' WHEN 2 THEN 'SUSPICIOUS' END AS fraud_label, label_source, risk_score, "
     "CASE WHEN card_no IN (SELECT card_no FROM tc) THEN 'train' ELSE split END AS split FROM dsplit")
 
+COMPROMISE_POINTS_SQL = with_labelled(
+    ", u AS (SELECT card_no, merchant_id, txn_time, fraud_label FROM labelled WHERE card_no IS NOT NULL), "
+    "f AS (SELECT card_no, min(txn_time) AS t FROM u WHERE fraud_label = 1 GROUP BY card_no), "
+    "e AS (SELECT merchant_id, count(DISTINCT u.card_no) AS n FROM u JOIN f ON u.card_no = f.card_no "
+    "AND u.txn_time >= f.t - INTERVAL 30 DAY AND u.txn_time < f.t WHERE merchant_id IS NOT NULL GROUP BY merchant_id), "
+    "a AS (SELECT merchant_id, count(DISTINCT card_no) AS n FROM u GROUP BY merchant_id) "
+    "SELECT e.merchant_id, CAST(e.n AS BIGINT) AS exposed_victims, CAST(a.n AS BIGINT) AS all_cards, e.n / a.n AS victim_share, "
+    "(e.n / a.n) / ((SELECT count(*) FROM f) / (SELECT count(DISTINCT card_no) FROM u)) AS lift FROM e JOIN a ON e.merchant_id = a.merchant_id")
+_LINE = ("SELECT '{table}' AS source_table, {place} AS place, row_id, {id} AS txn_id, {card} AS card, CAST({time} AS TIMESTAMP) AS time, "
+         "{amount} AS amount FROM {table}")
+RESENT_LINE_CONFLICTS_SQL = (
+    "WITH lines AS ("
+    + _LINE.format(table="card_txns", place=0, id="txn_id", card=clean("card_no"), time=parse_time("txn_time"), amount=amount_parts("txn_amount")[0])
+    + " UNION ALL "
+    + _LINE.format(table="legacy_txns", place=1, id="trans_id", card=clean("card_number"), time=parse_time("order_time"), amount=amount_parts("amount")[0])
+    + "), k AS (SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY place, row_id) = 1) "
+    "SELECT l.source_table, l.row_id, l.txn_id, k.source_table AS kept_table, k.row_id AS kept_row_id, "
+    "l.card IS DISTINCT FROM k.card AS card_differs, l.time IS DISTINCT FROM k.time AS time_differs, k.amount AS kept_amount, "
+    "l.amount AS dropped_amount FROM lines l JOIN k ON l.txn_id IS NOT DISTINCT FROM k.txn_id WHERE (l.place, l.row_id) > (k.place, k.row_id) "
+    "AND (l.card IS DISTINCT FROM k.card OR l.time IS DISTINCT FROM k.time OR l.amount IS DISTINCT FROM k.amount)")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
@@ -622,6 +643,8 @@ def reference_sql() -> dict[str, str]:
         "hash_column": HASH_COLUMN_SQL,
         "mask_table": MASK_TABLE_SQL,
         "mask_summary": MASK_SUMMARY_SQL,
+        "compromise_points": COMPROMISE_POINTS_SQL,
+        "resent_line_conflicts": RESENT_LINE_CONFLICTS_SQL,
         "backfill_batches": BACKFILL_BATCHES_SQL,
         "prepare_configured_batch": PREPARE_CONFIGURED_BATCH_SQL,
     }

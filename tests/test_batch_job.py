@@ -144,3 +144,20 @@ def test_samples_are_drawn_from_the_rows_that_are_left(spark):
     rows = spark.createDataFrame([(i, f"T{i}", "x" if i % 2 else None) for i in range(40)], "row_id long, txn_id string, a string")
     got = export_shape(rows, include=["a"], drop_na_rows="any", sample=15)
     assert got.columns == ["a"] and got.count() == 15 and got.where("a is null").count() == 0
+
+
+def test_counters_collected_while_writing(spark, odd_dir, tmp_path):
+    from riskframe.operators import clean, mask, split
+    from riskframe.plans.cleaning import run_clean_job
+    from riskframe.plans.masking import run_mask_job
+
+    raw = spark.read.parquet(f"{odd_dir}/card_txns.parquet")
+    for name, table in (("all", raw), ("none", raw.limit(0)), ("timeless", raw.drop("txn_time"))):
+        cleaned = run_clean_job(table, f"{tmp_path}/{name}")
+        assert cleaned.exceptAll(clean.clean_transactions(table)).count() == 0
+        counted = spark.read.parquet(f"{tmp_path}/{name}/clean_summary")
+        assert counted.collect() == clean.clean_summary(table).collect() and counted.first().final_rows == cleaned.count()
+    splits = split.split_random(spark.read.parquet(f"{tmp_path}/all/cleaned"))
+    masked = run_mask_job(splits, f"{tmp_path}/masks")
+    assert masked.select(*splits.columns).exceptAll(mask.mask_table(splits)).count() == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/masks/mask_summary").collect()) == mask.mask_summary(splits).collect()
