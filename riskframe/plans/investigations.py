@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import investigate as ops
 from riskframe.plans.base import labelled_set, materialise
 from riskframe.plans.labelling import import_all_transactions
+from riskframe.session import scratch_dir
 
 
 def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants where card data was probably stolen."""
     rows = labelled_set(spark, data_dir).select("card_no", "merchant_id", "txn_time", "fraud_label")
-    # read three times; only what it needs is kept, without card numbers
-    return ops.compromise_points(materialise(rows.withColumn("card_no", F.sha2("card_no", 256)), "card_uses"))
+    with scratch_dir(spark, "card_uses") as scratch:  # read three times, and gone with its card numbers afterwards
+        rows.write.parquet(scratch)
+        return materialise(ops.compromise_points(spark.read.parquet(scratch)), "compromise_points")
 
 
 def resent_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
