@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.components import settled
-from riskframe.llm.text_hashes import mix
+from riskframe.llm.text_hashes import frugal, mix
 
 #: Different texts of each language that a model is fitted on, at most, in the order of their hash.
 MAX_ROWS_PER_LANGUAGE = 2000
@@ -154,6 +154,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
     limits = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
     sample = hashed.where(F.col("_hash") <= limits[F.col("language")]).dropDuplicates(["language", "_hash"])
 
+    @frugal
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"language": batch["language"], "word": batch["text"].map(_split_words)}).explode("word") \
@@ -193,6 +194,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text_col: str
     how usual the text is for it; null without a letter. All rows and other
     columns stay; columns of the output's names are replaced.
     """
+    @frugal
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         values = np.zeros((0, len(model.languages)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.components import connected_components, settled
-from riskframe.llm.text_hashes import in_blocks, mix, shingle_sets
+from riskframe.llm.text_hashes import frugal, in_blocks, mix, shingle_sets
 
 SHINGLE_WORDS = 5
 #: Documents are linked from this many hundredths of Jaccard similarity on.
@@ -59,6 +59,7 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document's number of distinct shingles, the key of its shingle set, and its registers."""
+    @frugal
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskframe.llm.text_hashes import in_blocks
+from riskframe.llm.text_hashes import frugal, in_blocks
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -182,6 +182,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, id_col: str =
     Repeated rows are packed as often as they occur; an empty table gives no
     rows. Other columns are not looked at.
     """
+    @frugal
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = word_tokens(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

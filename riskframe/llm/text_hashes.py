@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 
 _ODD = 0x9E3779B97F4A7C15
 _SHINGLE_ODD = 0xC2B2AE3D27D4EB4F
@@ -21,6 +23,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def frugal(work: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Give memory back when a task's work ends.
+
+    Arrow keeps what its batches of long texts took, and worker processes live
+    on: over many jobs each would hold the most that any of them needed.
+    """
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def in_blocks(texts: Sequence[str | None], max_chars: int = 400_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold at most ``max_chars`` characters together; a longer text is a range of its own."""
     start = held = 0
