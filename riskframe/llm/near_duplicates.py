@@ -34,6 +34,8 @@ ESTIMATE_FROM = 0.5
 BLOCK_SHINGLES = 4_000_000
 #: Members of a band that one comparison task takes of each of its two blocks.
 BLOCK_MEMBERS = 8_000
+#: Bits that mark the documents whose texts are verified.
+MARKS = 1 << 24
 
 
 def registers(shingles: np.ndarray, count: int = BANDS * BAND_REGISTERS) -> np.ndarray:
@@ -125,18 +127,19 @@ def _alike(classes: DataFrame) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
         band, F.substring(F.col("registers"), band * width + 1, F.lit(width))))
     members = classes.select("set_key", F.explode(bands).alias("band"))
-    shared = settled(members.groupBy("band").agg(
+    shared = members.groupBy("band").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("n"),
-        F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("content")).where("low < high")
-        .groupBy("low", "high", "n", "content").agg(F.min("band").alias("band")))  # the same members count once
-    pairs = members.join(shared, "band") \
-        .select(F.col("set_key").alias("one"), F.explode(F.array("low", "high")).alias("other")) \
+        F.bit_xor(F.xxhash64("set_key")).alias("content")).where("low < high") \
+        .groupBy("low", "high", "n", "content").agg(F.min("band").alias("band"))  # the same members count once
+    # most bands have one member: those of the others are few, and only they are dealt out again
+    together = settled(members.join(shared.drop("content"), "band"))
+    pairs = together.select(F.col("set_key").alias("one"), F.explode(F.array("low", "high")).alias("other")) \
         .where("one != other").select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")) \
         .distinct()
     to_ends = settled(_estimated(pairs, classes))
 
     # up to three members have all been compared with each other
-    grouped = members.join(shared.where("n > 3").select("band", "n"), "band") \
+    grouped = together.where("n > 3").drop("low", "high") \
         .join(connected_components(to_ends), F.col("set_key") == F.col("node"), "left") \
         .select("band", "n", "set_key", F.coalesce("component", "set_key").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
@@ -191,6 +194,22 @@ def verified_links(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> li
             largest = component[one] if len(near) > len(sets) // 2 else largest
 
 
+def _marked(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys may be among those of ``wanted``: all that are, and few others.
+
+    Each wanted key sets one of MARKS bits, a table of 2 MB for any number of
+    keys, so that rows are left out where they are read. The more keys there
+    are, the more other rows stay; a join has to follow.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(MARKS)) + 1
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("_bucket")) \
+        .where(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0).drop("_bucket", "_marks")
+
+
 def _verified(documents: DataFrame, classes: DataFrame, groups: DataFrame, id_col: str, text_col: str,
               percent: int) -> DataFrame:
     """Links between the classes of each group, by their full shingle sets.
@@ -200,10 +219,11 @@ def _verified(documents: DataFrame, classes: DataFrame, groups: DataFrame, id_co
     """
     sized = groups.join(classes, groups["node"] == classes["set_key"])
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    wanted = sized.join(blocks, "component").select("component", "blocks", "set_key", F.col("sample.id").alias("_id"),
-                                                    F.col("sample.text_key").alias("_text_key"))
+    wanted = settled(sized.join(blocks, "component").select(
+        "component", "blocks", "set_key", F.col("sample.id").alias("_id"), F.col("sample.text_key").alias("_text_key")))
     texts = documents.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text_key"),
                              F.col(text_col).alias("text"))
+    texts = _marked(texts, wanted, ["_id", "_text_key"])
     same = texts["_id"].eqNullSafe(wanted["_id"]) & (texts["_text_key"] == wanted["_text_key"])
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
