@@ -129,7 +129,8 @@ def _expected_counts(words: list[str], seen: np.ndarray, own: np.ndarray, model:
 
 
 def _split_words(text: str | None) -> list[str]:
-    return [w[i: i + MAX_WORD] for w in _WORD.findall((text or "").lower()) for i in range(0, len(w), MAX_WORD)]
+    words = (w for w in _WORD.findall((text or "").lower()) if w[0].isalpha() or any(map(str.isalpha, w)))  # not marks alone
+    return [w[i: i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str = "lang",
