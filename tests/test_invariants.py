@@ -184,3 +184,20 @@ def test_uploads_without_a_time_or_amount_column_are_cleaned(spark):
     assert tuple(clean_summary(rows).first()) == (3, 1, 0, 1, 1, 0, 1)
     assert {r.row_id for r in clean_transactions(rows.drop("txn_amount")).collect()} == {1, 3}
     assert tuple(clean_summary(rows.drop("txn_amount")).first()) == (3, 1, 0, 0, 2, 0, 0)
+
+
+def test_entity_counts_move_no_copies_of_whole_rows(spark):
+    rows = [(1, "c1", "m1", "p1", None, 1), (2, "c1", "m2", "p1", "d1", 0), (3, "c1", "m2", None, "d1", 0), (3, None, "m2", "p2", "d2", 2),
+            (None, "c2", "m1", "p2", "d1", 0)]
+    df = spark.createDataFrame(rows, "row_id long, card_no string, merchant_id string, province string, device_id string, fraud_label int") \
+        .withColumns({"txn_time": F.expr("timestamp_ntz '2024-01-01 00:50:00' + make_interval(0, 0, 0, 0, 0, 20 * coalesce(row_id, 9))"),
+                      "txn_amount": F.lit(2).cast("decimal(20,4)")})
+    expected = {"c1": (3, 1, 2, 1, 1), "c2": (1, 0, 1, 1, 1), "m1": (2, 1, 1, 2, 1), "m2": (3, 0, 1, 2, 2), "p1": (2, 1, 2, 1, 1),
+                "p2": (2, 0, 2, 1, 2), "d1": (3, 0, 2, 2, 1), "d2": (1, 0, 1, 1, 1)}
+    for found in (profile.entity_stats(df), profile.entity_stats(df, approx=True), profile.entity_profile(df)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Expand" not in plan and "approx_count_distinct" not in plan
+        assert {r.entity_value: (r.txn_count, r.fraud_count, r.merchant_count, r.province_count, r.device_count)
+                for r in found.collect()} == expected
+    gaps = {r.entity_value: (round(r.mean_gap_hours * 60), round(r.min_gap_minutes)) for r in found.where("mean_gap_hours is not null").collect()}
+    assert gaps == {"c1": (20, 20), "m1": (160, 160), "m2": (10, 0), "p1": (20, 20), "p2": (120, 120), "d1": (70, 20)}
