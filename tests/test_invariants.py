@@ -201,3 +201,12 @@ def test_entity_counts_move_no_copies_of_whole_rows(spark):
                 for r in found.collect()} == expected
     gaps = {r.entity_value: (round(r.mean_gap_hours * 60), round(r.min_gap_minutes)) for r in found.where("mean_gap_hours is not null").collect()}
     assert gaps == {"c1": (20, 20), "m1": (160, 160), "m2": (10, 0), "p1": (20, 20), "p2": (120, 120), "d1": (70, 20)}
+
+
+def test_whole_rows_are_compared_without_moving_their_texts(spark):
+    rows = [(1, "a", None, 1.0), (2, "a", None, 1.0), (3, None, "a", 1.0), (4, "a", "", 1.0), (5, "a1:b", "c", 1.0), (6, "a", "1:bc", 1.0),
+            (7, "a", None, 2.0)]
+    kept = export.distinct_rows(spark.createDataFrame(rows, "row_id long, one string, two string, n double"))
+    assert {r.row_id for r in kept.collect()} == {1, 3, 4, 5, 6, 7}
+    grouped = [line for line in kept.select("row_id")._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert grouped and not any("one#" in line.split("]")[0] for line in grouped)
