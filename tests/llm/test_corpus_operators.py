@@ -279,3 +279,10 @@ def test_gradient_of_the_window_network():
         step[i] = 1e-5
         above, below = (-pseudo_likelihood.log_probabilities(parameters + d, tokens, around).mean() for d in (step, -step))
         assert slope[i] == pytest.approx((above - below) / 2e-5, abs=1e-6)
+
+
+def test_all_trusted_texts_set_the_thresholds(spark):
+    # made up for the test
+    texts = spark.range(200).selectExpr("id as doc_id", "concat('The ferry number ', id, ' leaves at noon.') as text", "'en' as lang") \
+        .where("pmod(xxhash64(text), 4) != 0")
+    assert quality.judge_quality(texts, texts.select("doc_id")).where("lowest is null").count() == 0
