@@ -281,6 +281,13 @@ def test_gradient_of_the_window_network():
         assert slope[i] == pytest.approx((above - below) / 2e-5, abs=1e-6)
 
 
+def test_every_word_trains_the_network(spark):
+    def trained(text: str):
+        return pseudo_likelihood.fit_window_model(spark.createDataFrame([(text * 40,)], "text string").coalesce(1)).parameters
+
+    assert not np.array_equal(trained("a b c d x y g h "), trained("a b c d y x g h "))
+
+
 def test_all_trusted_texts_set_the_thresholds(spark):
     # made up for the test
     texts = spark.range(200).selectExpr("id as doc_id", "concat('The ferry number ', id, ' leaves at noon.') as text", "'en' as lang") \
