@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from riskframe.llm import (decontamination, fingerprints, language, license_scan, main_text, near_duplicates, packing,
                            pseudo_likelihood, quality, toxicity)
+from riskframe.llm.text_hashes import frugal
 from riskframe.operators.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, id string"
@@ -293,3 +294,22 @@ def test_all_trusted_texts_set_the_thresholds(spark):
     texts = spark.range(200).selectExpr("id as doc_id", "concat('The ferry number ', id, ' leaves at noon.') as text", "'en' as lang") \
         .where("pmod(xxhash64(text), 4) != 0")
     assert quality.judge_quality(texts, texts.select("doc_id")).where("lowest is null").count() == 0
+
+
+def test_the_least_likely_of_all_texts_counts(spark):
+    letter = language._hash_ranges(language._codes(["a"]), 1)[0]
+    model = language.LanguageModel(("en",), letter, np.array([[0.9], [0.1]]))
+    usual = spark.range(4000).selectExpr("concat('a ', id) as text")
+    odd = spark.range(1, 20).selectExpr("repeat('b', int(id)) as text").where("pmod(xxhash64(text, 'likelihood'), 1000000) >= 500000").limit(1)
+    least = language.least_likelihoods(usual.union(odd).selectExpr("text", "'en' as lang"), model, 0.0)
+    assert abs(least["en"] - np.log(0.1)) < 1e-6
+
+
+def test_words_remembered_for_packing_are_dropped_by_other_work():
+    dropped = []
+    assert list(frugal(lambda batches: iter(batches), lambda: dropped.append(1))([1])) == [1]
+
+    def other(batches):
+        yield from batches
+
+    assert not dropped and list(frugal(other)([2])) == [2] and dropped == [1]
