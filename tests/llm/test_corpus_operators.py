@@ -289,6 +289,19 @@ def test_every_word_trains_the_network(spark):
     assert not np.array_equal(trained("a b c d x y g h "), trained("a b c d y x g h "))
 
 
+def test_trusted_ids_are_dealt_and_not_copied_to_every_task(spark, small_dir, monkeypatch):
+    learn, plans = quality.fit_characters, []
+
+    def planned(texts):
+        plans.append(texts._jdf.queryExecution().executedPlan().toString())
+        return learn(texts)
+
+    monkeypatch.setattr(quality, "fit_characters", planned)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    quality.judge_quality(docs, spark.read.parquet(f"{small_dir}/labels.parquet").where("quality = 1"))
+    assert ["ShuffledHashJoin" in plan and "Broadcast" not in plan for plan in plans] == [True, True]
+
+
 def test_all_trusted_texts_set_the_thresholds(spark):
     # made up for the test
     texts = spark.range(200).selectExpr("id as doc_id", "concat('The ferry number ', id, ' leaves at noon.') as text", "'en' as lang") \
