@@ -170,6 +170,17 @@ def test_packing_is_an_exact_round_trip(spark, documents):
     assert padding <= 0.02 * pieces.length.sum()
 
 
+def test_marks_at_the_end_of_words_are_encoded_once():
+    """The words are made up; the dotted capital I gets an accent in lower case, which belongs to the marks after it."""
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, encoded = tokens._encode, []
+    tokens._encode = lambda texts: encoded.extend(texts) or plain(texts)
+    words = [f"word{chr(97 + i)}" for i in range(26)]
+    text = " ".join([f"{word}$$$ {word},&&&" for word in words] + ["Éİ?", "İ$%"])
+    assert tokens.ids([text]) == [plain([text])[0].tobytes()]
+    assert sorted(encoded) == sorted(["$$$", ",&&&", "İ$%", "Éİ?"])
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header>Site</header><nav><a>Home</a></nav>
     <div id="cookie-notice">We use cookies, and many of them, all the time.</div>
