@@ -181,6 +181,19 @@ def test_marks_at_the_end_of_words_are_encoded_once():
     assert sorted(encoded) == sorted(["$$$", ",&&&", "İ$%", "Éİ?"])
 
 
+def test_words_of_latin_letters_are_split_and_composed_by_nobody():
+    """The texts are made up, of characters that a tokenizer composes, splits or keeps together."""
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, encoded = tokens._encode, []
+    tokens._encode = lambda texts: encoded.extend(texts) or plain(texts)
+    assert tokens.ids(["Été naïve ÞÿßÀ", "", "Word été"]) == [own.tobytes() for own in plain(["Été naïve ÞÿßÀ", "", "Word été"])]
+    assert not encoded
+    random = np.random.default_rng(4)
+    parts = [*"abZÉéß×÷İŉΣς’.,!$&-<|\u0338\u0331\u0301\x1c\x85\xa0\u3000\t\x0b1²٣中ÃTH\x00=", "'s", "'ll", "<|endoftext|>", *" " * 8]
+    texts = ["".join(random.choice(parts, n)) for n in random.integers(0, 30, 3000)]
+    assert tokens.ids(texts) == [own.tobytes() for own in plain(texts)]
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header>Site</header><nav><a>Home</a></nav>
     <div id="cookie-notice">We use cookies, and many of them, all the time.</div>
