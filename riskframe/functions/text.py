@@ -37,9 +37,14 @@ def strip_text(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Strip Unicode whitespace and turn '' or exactly 'nan' into NULL."""
+    """Strip Unicode whitespace and turn '' or exactly 'nan' into NULL.
+
+    Stripping looks at every character, so only text that starts or ends with whitespace is stripped.
+    """
+    c = col_of(c)
     s = strip_text(c)
-    return F.when(~s.isin(*NULL_TOKENS), s)
+    padded = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(padded, F.when(~s.isin(*NULL_TOKENS), s)).when(~c.isin(*NULL_TOKENS), c)
 
 
 def is_missing(c: Column | str) -> Column:

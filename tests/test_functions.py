@@ -12,7 +12,7 @@ from riskframe.operators.mask import MaskPolicy, mask_table
 from riskframe.functions.masking import (
     hash_column, mask_address, mask_card, mask_email, mask_id, mask_name, mask_phone,
 )
-from riskframe.functions.text import clean_text, is_missing, strip_text, to_number
+from riskframe.functions.text import WHITESPACE_CHARS, clean_text, is_missing, strip_text, to_number
 from riskframe.functions.timeparse import parse_time
 from riskframe.functions.verdicts import chargeback_verdict, manual_verdict, rule_verdict
 
@@ -33,6 +33,14 @@ def test_parse_time_layouts(spark):
     assert got[11] == dt.datetime(2024, 7, 5, 3, 4, 5)
 
 
+def test_clean_text_strips_every_kind_of_whitespace(spark):
+    """The texts are made up: each kind of whitespace before, after, around and inside a word."""
+    vals = [f for w in WHITESPACE_CHARS for f in (w, w + "a", "é" + w, w + "nan" + w, f"a{w}é", w + w + "中" + w)]
+    vals += ["", "nan", "NaN", "a", "\u200b", None]
+    want = [None if v is None or v.strip() in ("", "nan") else v.strip() for v in vals]
+    assert one_col(spark, vals, clean_text) == want
+
+
 def test_parse_amount(spark):
     vals = ["¥1,234.50", "(12.5)", "-12.5", "€5", "abc", "1e3", " 3060.24 ", "12d", "nan", "N/A", "--", "", None, "15.00"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
