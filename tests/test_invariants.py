@@ -186,6 +186,17 @@ def test_uploads_without_a_time_or_amount_column_are_cleaned(spark):
     assert tuple(clean_summary(rows.drop("txn_amount")).first()) == (3, 1, 0, 0, 2, 0, 0)
 
 
+def test_gaps_are_added_up_from_one_row_per_transaction(spark):
+    # Made-up rows: c1 twice within an hour, repeated rows of c2, and rows without a card or a time.
+    rows = [(1, "c1", "2024-01-01 10:00:00", 2), (2, "c1", "2024-01-01 10:30:00", 3), (3, "c1", "2024-01-02 10:30:00", 0), (4, "c2", "2024-01-01 10:00:00", 2),
+            (4, "c2", "2024-01-01 10:00:00", 2), (5, "c3", "2024-01-01 10:00:00", 1), (6, None, "2024-01-01 10:00:00", 1), (7, "c4", None, 1)]
+    df = spark.createDataFrame(rows, "row_id long, card_no string, txn_time string, txn_amount long") \
+        .withColumn("txn_time", F.col("txn_time").cast("timestamp_ntz"))
+    assert profile._gap_parts(profile.entity_long(df, ("card_no",)), 1).count() == 6
+    found = {r.entity_value: tuple(r)[2:5] for r in profile.entity_velocity(df, ("card_no",)).collect()}
+    assert found == {"c1": (12.25, 30.0, 24.0), "c2": (0.0, 0.0, 0.0), "c3": (None, None, None)}
+
+
 def test_entity_counts_move_no_copies_of_whole_rows(spark):
     rows = [(1, "c1", "m1", "p1", None, 1), (2, "c1", "m2", "p1", "d1", 0), (3, "c1", "m2", None, "d1", 0), (3, None, "m2", "p2", "d2", 2),
             (None, "c2", "m1", "p2", "d1", 0)]
