@@ -214,6 +214,24 @@ def test_entity_counts_move_no_copies_of_whole_rows(spark):
     assert gaps == {"c1": (20, 20), "m1": (160, 160), "m2": (10, 0), "p1": (20, 20), "p2": (120, 120), "d1": (70, 20)}
 
 
+def test_pairs_of_values_are_told_apart_once(spark):
+    # Made-up rows: one comes twice, some values are missing, and a merchant and a device have the same text.
+    rows = [("c1", "m1", "p1", "m1"), ("c1", "m1", "p1", "m1"), ("c1", "m2", None, "d2"), (None, "m1", "p2", "d2"), ("c2", None, "p1", None)]
+    df = spark.createDataFrame(rows, "card_no string, merchant_id string, province string, device_id string")
+    pairs = profile._spread_pairs(df, profile.ENTITY_COLUMNS)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(") == 4  # one for each counted column, and one that turns pairs round
+    for entities in (profile.ENTITY_COLUMNS, ("card_no",), ("merchant_id", "card_no")):
+        for table in (df, df.select("merchant_id", "card_no"), df.select(entities[0]), df.limit(0)):
+            found = {(r.entity_type, r.entity_value): (r.merchant_count, r.province_count, r.device_count)
+                     for r in profile.entity_stats(table, entities).collect()}
+            cells = [r.asDict() for r in table.collect()]
+            expected = {(c, r[c]): tuple(len({x[s] for x in cells if x[c] == r[c]} - {None}) if s in table.columns else None
+                                         for s in profile.SPREAD_COLUMNS.values())
+                        for r in cells for c in entities if r.get(c) is not None}
+            assert found == expected
+
+
 def test_whole_rows_are_compared_without_moving_their_texts(spark):
     rows = [(1, "a", None, 1.0), (2, "a", None, 1.0), (3, None, "a", 1.0), (4, "a", "", 1.0), (5, "a1:b", "c", 1.0), (6, "a", "1:bc", 1.0),
             (7, "a", None, 2.0)]
